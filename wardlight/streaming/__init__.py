@@ -1,0 +1,9 @@
+"""Streaming support.
+
+The audit analyses a closed extract for a fixed period: every input is read
+once as a batch and there are no event-time windows, watermarks or
+late-arriving records to manage.  The two-hour arrival slots recur by time of
+day and are ordinary grouping keys, not streaming windows.  This package is
+therefore empty by design; the batch plans in :mod:`wardlight.plans` can be
+pointed at any new extract when one arrives.
+"""
