@@ -60,35 +60,63 @@ def melt(df: DataFrame, keep: Sequence[str], values: dict[str, Column],
 def complete_levels(
     counts: DataFrame,
     group_cols: Sequence[str],
-    key_col: str,
+    key_cols: Sequence[str] | str,
     level_cols: Sequence[str],
     levels: DataFrame,
     value_cols: Sequence[str] = ("n",),
 ) -> DataFrame:
     """Zero-fill ``counts`` so every group has every level of its key.
 
-    ``counts`` holds one row per ``group_cols`` + ``key_col`` + ``level_cols``
+    ``counts`` holds one row per ``group_cols`` + ``key_cols`` + ``level_cols``
     that occurred (a NULL level row may mark a group that has no other
-    level).  ``levels`` lists the wanted ``(key_col, *level_cols)``.  The
-    grid is the groups present joined to the levels of their key: an equi-join
-    of two aggregated tables.
+    level).  ``levels`` lists the wanted ``(*key_cols, *level_cols)``.  The
+    grid is the groups present joined to the levels of their key: an
+    equi-join of two aggregated tables.
     """
-    groups = counts.select(*group_cols, key_col).distinct()
-    grid = groups.join(levels, key_col)
+    keys = [key_cols] if isinstance(key_cols, str) else list(key_cols)
+    groups = counts.select(*group_cols, *keys).distinct()
+    grid = groups.join(F.broadcast(levels), keys)
     present = counts.where(F.col(level_cols[0]).isNotNull())
-    joined = grid.join(present, [*group_cols, key_col, *level_cols], "left")
+    joined = grid.join(present, [*group_cols, *keys, *level_cols], "left")
     return joined.fillna(0, subset=list(value_cols))
 
 
-def observed_levels(counts: DataFrame, key_col: str, level_col: str) -> DataFrame:
-    """Distinct non-NULL levels of each key seen anywhere in ``counts``."""
-    return counts.where(F.col(level_col).isNotNull()).select(key_col, level_col).distinct()
+def fill_declared(
+    counts: DataFrame,
+    groups: DataFrame,
+    group_cols: Sequence[str],
+    level_names: Sequence[str],
+    cells: Sequence[tuple],
+    value_cols: Sequence[str] = ("n",),
+) -> DataFrame:
+    """Zero-fill ``counts`` over a declared grid of cells for every group.
+
+    Each group row of ``groups`` is expanded by the literal list of ``cells``
+    (values of ``level_names``), so no join with the grid is needed; the
+    counts are then attached with an equi-join.
+    """
+    structs = [
+        F.struct(*[F.lit(v).alias(name) for v, name in zip(cell, level_names)])
+        for cell in cells
+    ]
+    grid = groups.select(*group_cols).distinct().select(*group_cols, F.inline(F.array(*structs)))
+    joined = grid.join(counts, [*group_cols, *level_names], "left")
+    return joined.fillna(0, subset=list(value_cols))
+
+
+def observed_levels(counts: DataFrame, key_cols, level_cols) -> DataFrame:
+    """Distinct non-NULL level combinations of each key seen anywhere in ``counts``."""
+    keys = [key_cols] if isinstance(key_cols, str) else list(key_cols)
+    lv = [level_cols] if isinstance(level_cols, str) else list(level_cols)
+    present = counts
+    for c in lv:
+        present = present.where(F.col(c).isNotNull())
+    return present.select(*keys, *lv).distinct()
 
 
-def declared_levels(spark, key_col: str, level_cols: Sequence[str], rows) -> DataFrame:
+def declared_levels(spark, schema: str, rows) -> DataFrame:
     """A small table of declared levels, e.g. weekdays by slots."""
-    fields = ", ".join([f"{key_col} string"] + [f"{c} string" for c in level_cols])
-    return spark.createDataFrame(list(rows), fields)
+    return spark.createDataFrame(list(rows), schema)
 
 
 def frequency_table(
