@@ -29,11 +29,17 @@ def day_month_year(c) -> Column:
 
 
 def clock_minutes(c) -> Column:
-    """Parse ``H:mm`` text to minutes after midnight (0-1439); else NULL."""
+    """Parse ``H:mm`` text to minutes after midnight (0-1439); else NULL.
+
+    Accepts one or two hour digits, a colon and two minute digits, as
+    ``TIME_PATTERN``; checked with plain string functions, which are cheaper
+    than a regular expression per row.
+    """
     col = _col(c)
-    hour = F.regexp_extract(col, TIME_PATTERN, 1)
-    minute = F.regexp_extract(col, TIME_PATTERN, 2)
-    ok = col.rlike(TIME_PATTERN)
+    only_digits_and_colon = F.translate(col, "0123456789", "") == ":"
+    hour = F.substring_index(col, ":", 1)
+    minute = F.substring_index(col, ":", -1)
+    ok = only_digits_and_colon & F.length(hour).between(1, 2) & (F.length(minute) == 2)
     h = F.when(ok, hour.cast("int"))
     m = F.when(ok, minute.cast("int"))
     return F.when(ok & (h <= 23) & (m <= 59), h * 60 + m)

@@ -52,15 +52,23 @@ def duplicated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def drop_all_duplicates(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove every row whose key repeats; no copy survives.
 
-    Unlike ``dropDuplicates`` this keeps only keys seen exactly once.  Rows
-    are matched to the repeated keys with a left anti join, which adaptive
-    execution can split when one key is heavily skewed.  NULL key parts
-    compare as equal, so repeated rows with a missing key part are removed
-    too.
+    Unlike ``dropDuplicates`` this keeps only keys seen exactly once.  One
+    aggregation per key counts the rows and carries one of them; keys with a
+    count of one give back their row.  Map-side partial aggregation reduces a
+    key held by a large share of all rows to one row per task before the
+    shuffle, and the input is read once.  NULL key parts group together, so
+    repeated rows with a missing key part are removed too.
     """
-    dups = duplicated_keys(df, keys).select(*keys)
-    cond = [df[k].eqNullSafe(dups[k]) for k in keys]
-    return df.join(dups, on=cond, how="left_anti")
+    columns = df.columns
+    packed = df.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
+                       F.struct(*columns).alias("_row"))
+    key_cols = [f"_key{i}" for i in range(len(keys))]
+    once = (
+        packed.groupBy(*key_cols)
+        .agg(F.count(F.lit(1)).alias("_rows"), F.any_value("_row").alias("_row"))
+        .where(F.col("_rows") == 1)
+    )
+    return once.select("_row.*")
 
 
 def exclusion_funnel(

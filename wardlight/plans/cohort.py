@@ -53,14 +53,17 @@ def with_timeline(raw: DataFrame) -> DataFrame:
     For each event ``e``: ``e_day`` (date), ``e_clock`` (minute of day),
     ``e_epoch`` (wall-clock minutes since 1970) and ``e_at`` (timestamp).
     Delays ``<e>_min`` from arrival and ``stay_days`` follow.
+
+    The twelve text fields are parsed in one single-row generator, so each is
+    parsed exactly once per row: later rules and filters refer to the
+    generated columns and the optimizer cannot copy the parsing into each of
+    them.
     """
-    cols = {}
+    parsed = []
     for e in EVENTS:
-        day = day_month_year(F.col(f"{e}_date"))
-        clock = clock_minutes(F.col(f"{e}_time"))
-        cols[f"{e}_day"] = day
-        cols[f"{e}_clock"] = clock
-    df = raw.withColumns(cols)
+        parsed.append(day_month_year(F.col(f"{e}_date")).alias(f"{e}_day"))
+        parsed.append(clock_minutes(F.col(f"{e}_time")).alias(f"{e}_clock"))
+    df = raw.select("*", F.inline(F.array(F.struct(*parsed))))
     cols = {}
     for e in EVENTS:
         day, clock = F.col(f"{e}_day"), F.col(f"{e}_clock")

@@ -91,3 +91,11 @@ SELECT 'country', country, count(*) FROM enriched GROUP BY country
 UNION ALL
 SELECT 'hospital', hospital_code, count(*) FROM enriched GROUP BY hospital_code
 """
+
+SURROGATE_KEYS_SQL = f"""
+WITH {COHORT_CTES}
+SELECT record_id, patient_id,
+  CAST(dense_rank() OVER (ORDER BY record_id) AS BIGINT) AS record_key,
+  CAST(dense_rank() OVER (ORDER BY patient_id) AS BIGINT) AS patient_key
+FROM cohort
+"""

@@ -15,9 +15,30 @@ def _table_path(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
 
 
+# Tables that grow with the audit; the rest are fixed-size lookups.
+FACT_TABLES = {"admissions"}
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer partitions than the cluster has cores.
+
+    A small extract stored as one large row group is scanned by one task, and
+    every row-level step before the first shuffle would then run on a single
+    core.  Such inputs are redistributed round-robin over the default
+    parallelism; a large input already scanned in many partitions is left as
+    it is, so no extra shuffle is paid at scale.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one audit table ``<source_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_table_path(source_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(_table_path(source_dir, name))
+    return spread_small_input(df) if name in FACT_TABLES else df
 
 
 def read_extract(
