@@ -9,6 +9,7 @@ none of them is kept because the true record cannot be told apart.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from wardlight.operators.quality import (
     first_failed_rule,
 )
 from wardlight.sources.readers import read_table
-from wardlight.sources.sinks import snapshot_table, table_path
+from wardlight.sources.store import stored_table
 
 # The audit period: arrivals from 1 November 2018 to 31 March 2019 inclusive.
 PERIOD_START = dt.date(2018, 11, 1)
@@ -145,32 +146,30 @@ def build_cohort(raw: DataFrame) -> DataFrame:
     return drop_all_duplicates(field_rule_survivors(raw), VISIT_KEYS)
 
 
-def cohort_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_cohort(read_table(spark, source_dir, "admissions"))
+def cohort_from_source(spark: SparkSession, source_dir: str, rebuild: bool = False) -> DataFrame:
+    """The cohort of the extract under ``source_dir``, kept as a stored table.
 
-
-def save_cohort(cohort: DataFrame, path: str, salt_buckets: int = 16) -> DataFrame:
-    """Keep the cohort as a Parquet table partitioned by hospital.
-
-    Rows are spread over ``(hospital_code, salt)`` before writing, so one very
-    large hospital is written by several tasks while each task still writes
-    few hospital folders.  The write replaces any earlier table.
+    The table is partitioned by hospital and rebuilt only when the extract
+    changes (or when ``rebuild`` is set).
     """
-    salt = F.pmod(F.xxhash64("record_id"), F.lit(salt_buckets))
-    spread = cohort.repartition(F.col("hospital_code"), salt)
-    snapshot_table(spread, path, partition_by=["hospital_code"])
-    spark = cohort.sparkSession
-    return spark.read.schema(cohort.schema).parquet(path)
+    source = os.path.join(source_dir, "admissions.parquet")
+    return stored_table(
+        spark, "cohort", [source],
+        lambda: build_cohort(read_table(spark, source_dir, "admissions")),
+        partition_by=["hospital_code"], rebuild=rebuild,
+    )
 
 
 COHORT_COLUMNS = ["record_id", "patient_id", "hospital_code", "arrival_date", "arrival_at"]
 
 
 def clean_cohort_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Validated, de-duplicated cohort, kept as a table partitioned by hospital."""
-    cohort = cohort_from_source(spark, source_dir)
-    stored = save_cohort(cohort, table_path(spark, "cohort"))
-    return stored.select(*COHORT_COLUMNS)
+    """Validated, de-duplicated cohort, written as a table partitioned by hospital.
+
+    The table is always rewritten here (replacing, never appending); the
+    other queries reuse it while the extract is unchanged.
+    """
+    return cohort_from_source(spark, source_dir, rebuild=True).select(*COHORT_COLUMNS)
 
 
 def exclusion_funnel_query(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ scalars computed once.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from wardlight.functions.text import binary_indicator
 from wardlight.operators.windows import mean_center, median_split
 from wardlight.plans.cohort import cohort_from_source
 from wardlight.plans.linkage import enriched_from_source
+from wardlight.sources.store import stored_table
 
 c = F.col
 
@@ -184,8 +187,14 @@ def analysis_table(enriched: DataFrame) -> DataFrame:
     return derive_measures(enriched)
 
 
+AUDIT_TABLES = ["admissions", "hospitals", "england_areas", "wales_areas", "scotland_areas"]
+
+
 def analysis_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analysis_table(enriched_from_source(spark, source_dir))
+    """The analysis table of the audit under ``source_dir``, kept as a stored table."""
+    inputs = [os.path.join(source_dir, f"{t}.parquet") for t in AUDIT_TABLES]
+    return stored_table(spark, "analysis", inputs,
+                        lambda: analysis_table(enriched_from_source(spark, source_dir)))
 
 
 def measures_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
