@@ -138,6 +138,13 @@ def frequency_table(
     """
     long = melt(df, group_cols, columns, key_col, level_col)
     counts = long.groupBy(*group_cols, key_col, level_col).agg(F.count(F.lit(1)).alias("n"))
+    return counts_to_frequencies(counts, group_cols, key_col, level_col, levels, digits)
+
+
+def counts_to_frequencies(counts: DataFrame, group_cols: Sequence[str], key_col: str,
+                          level_col: str, levels: DataFrame | None = None,
+                          digits: int = 1) -> DataFrame:
+    """Zero-filled frequencies with denominators and percents from level counts."""
     wanted = levels if levels is not None else observed_levels(counts, key_col, level_col)
     full = complete_levels(counts, group_cols, key_col, [level_col], wanted)
     denominator = F.sum("n").over(Window.partitionBy(*group_cols, key_col))
@@ -146,6 +153,65 @@ def frequency_table(
     ).withColumn("n", F.col("n").cast("long"))
 
 
+# The finest report unit and the attribute that places it in a country.
+UNIT_GRAIN = ["hospital_code", "country"]
+
+
+def unit_frequencies(
+    df: DataFrame,
+    levels: Sequence[str],
+    columns: dict[str, Column],
+    declared: DataFrame | None = None,
+    key_col: str = "column",
+    level_col: str = "level",
+    digits: int = 1,
+) -> DataFrame:
+    """Frequencies for report units, counted once per hospital and rolled up.
+
+    Rows are counted by hospital, column and level in one aggregation
+    (partial counts are combined map-side), and only that small count table
+    is repeated for the country and whole-audit units.  Returns ``(level,
+    unit, key_col, level_col, n, denominator, percent)``; the unit level
+    column is named ``unit_level``.
+    """
+    long = melt(df, UNIT_GRAIN, columns, "_key", "_lvl")
+    fine = long.groupBy(*UNIT_GRAIN, "_key", "_lvl").agg(F.count(F.lit(1)).alias("n"))
+    units = with_units(fine, levels).withColumnRenamed("level", "unit_level")
+    counts = units.groupBy("unit_level", "unit", F.col("_key").alias(key_col),
+                           F.col("_lvl").alias(level_col)).agg(F.sum("n").alias("n"))
+    return counts_to_frequencies(counts, ["unit_level", "unit"], key_col, level_col, declared,
+                                 digits)
+
+
+def unit_quartiles(
+    df: DataFrame,
+    levels: Sequence[str],
+    measures: dict[str, Column],
+    key_col: str = "measure",
+) -> DataFrame:
+    """Count and interpolated quartiles of many measures for report units.
+
+    Values are counted by hospital, measure and value once; the country and
+    whole-audit units reuse those counts through ``percentile`` with a
+    frequency argument, which gives the same result as over the raw rows.
+    Returns ``(unit_level, unit, key_col, n, q1, median, q3)``.
+    """
+    long = melt(df, UNIT_GRAIN, measures, "_key", "value", cast="double")
+    fine = long.where(F.col("value").isNotNull()).groupBy(*UNIT_GRAIN, "_key", "value").agg(
+        F.count(F.lit(1)).alias("freq"))
+    # Every unit reports every measure, even with no values at all.
+    present = long.select(*UNIT_GRAIN, "_key").distinct().withColumn("value", F.lit(None)
+                                                                       .cast("double")) \
+        .withColumn("freq", F.lit(0).cast("long"))
+    units = with_units(fine.unionByName(present), levels).withColumnRenamed("level",
+                                                                            "unit_level")
+    q = F.percentile(F.col("value"), QUARTILES, F.col("freq"))
+    return units.groupBy("unit_level", "unit", F.col("_key").alias(key_col)).agg(
+        F.sum("freq").cast("long").alias("n"), q.alias("_q")
+    ).select("unit_level", "unit", key_col, "n", F.col("_q")[0].alias("q1"),
+             F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+
+
 QUARTILES = [0.25, 0.5, 0.75]
 
 

@@ -16,11 +16,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.temporal import WEEKDAYS
 from wardlight.operators.reshape import conform_columns, stack_frames, widen
-from wardlight.operators.summaries import (
-    frequency_table,
-    quartile_summary,
-    with_units,
-)
+from wardlight.operators.summaries import unit_frequencies, unit_quartiles, with_units
 from wardlight.plans.benchmark import BENCHMARK_COLUMNS, hospital_benchmark
 from wardlight.plans.cohort import cohort_from_source
 from wardlight.plans.measures import SEVERITY_LEVELS, analysis_from_source, survived
@@ -82,35 +78,31 @@ def _tag(df: DataFrame, kind: str) -> DataFrame:
 
 
 def _frequency_long(analysis: DataFrame, levels) -> DataFrame:
-    units = with_units(analysis, levels).withColumnRenamed("level", "unit_level")
     cats = category_columns()
     columns = {k: v for k, v in cats.items() if k in SECTION_OF}
     for q in ["england_quintile", "wales_quintile", "scotland_quintile"]:
         columns[q] = c(q).cast("string")
     for f in REPORTED_ELEMENTS:
         columns[f] = F.when(survived() & c(f).isin(0, 1), c(f).cast("string"))
-    freq = frequency_table(units, ["unit_level", "unit"], columns, key_col="measure",
-                           level_col="row_level")
+    freq = unit_frequencies(analysis, levels, columns, key_col="measure", level_col="row_level")
     renamed = {"referred": "referred_after_repeat"}
     ecols = {renamed.get(k, k): F.when(e, v) for k, (e, v) in eligible_measures().items()}
     spark = analysis.sparkSession
     elevels = spark.createDataFrame([(m, lv) for m in ecols for lv in ("yes", "no")],
                                     "measure string, row_level string")
-    efreq = frequency_table(units, ["unit_level", "unit"], ecols, elevels, key_col="measure",
-                            level_col="row_level")
+    efreq = unit_frequencies(analysis, levels, ecols, elevels, key_col="measure",
+                             level_col="row_level")
     return _tag(freq.unionByName(efreq), "frequency")
 
 
 def _quartile_long(analysis: DataFrame, levels) -> DataFrame:
-    units = with_units(analysis, levels).withColumnRenamed("level", "unit_level")
     measures = {
         "age": c("age"), "stay_days": c("stay_days"), "heart_rate": c("heart_rate"),
         "resp_rate": c("resp_rate"), "spo2": c("spo2"), "pef_hours": c("pef_min") / 60.0,
         "pef_percent": c("pef_percent"), "review_hours": c("review_min") / 60.0,
         "steroids_hours": c("steroids_min") / 60.0, "agonist_minutes": c("agonist_min"),
     }
-    q = quartile_summary(units, ["unit_level", "unit"], measures)
-    return _tag(q, "quartiles")
+    return _tag(unit_quartiles(analysis, levels, measures), "quartiles")
 
 
 def _hospital_size_long(analysis: DataFrame) -> DataFrame:

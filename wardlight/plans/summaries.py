@@ -16,12 +16,13 @@ from wardlight.functions.temporal import WEEKDAYS
 from wardlight.operators.summaries import (
     complete_levels,
     fill_declared,
-    frequency_table,
     histogram,
     melt,
     observed_levels,
     quartile_summary,
     top_k_per_group,
+    unit_frequencies,
+    unit_quartiles,
     with_units,
 )
 from wardlight.plans.cohort import TIMED_EVENTS, cohort_from_source
@@ -77,9 +78,8 @@ def category_columns():
 
 
 def category_frequencies(analysis: DataFrame) -> DataFrame:
-    units = with_units(analysis, ALL_AND_COUNTRIES)
-    return frequency_table(units, ["unit"], category_columns()).select(
-        "unit", "column", "level", "n", "denominator", "percent")
+    freq = unit_frequencies(analysis, ALL_AND_COUNTRIES, category_columns())
+    return freq.select("unit", "column", "level", "n", "denominator", "percent")
 
 
 def category_frequencies_query(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -109,12 +109,11 @@ def eligible_measures():
 
 def eligible_frequencies(analysis: DataFrame) -> DataFrame:
     spark = analysis.sparkSession
-    units = with_units(analysis, ALL_AND_COUNTRIES)
     columns = {name: F.when(eligible, value) for name, (eligible, value) in eligible_measures().items()}
     levels = spark.createDataFrame(
         [(m, lv) for m in columns for lv in ("yes", "no")], "measure string, level string")
-    return frequency_table(units, ["unit"], columns, levels, key_col="measure").select(
-        "unit", "measure", "level", "n", "denominator", "percent")
+    freq = unit_frequencies(analysis, ALL_AND_COUNTRIES, columns, levels, key_col="measure")
+    return freq.select("unit", "measure", "level", "n", "denominator", "percent")
 
 
 def eligible_frequencies_query(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -138,8 +137,9 @@ def numeric_measures():
 
 
 def numeric_quartiles(analysis: DataFrame) -> DataFrame:
-    units = with_units(analysis, ALL_LEVELS)
-    return quartile_summary(units, ["level", "unit"], numeric_measures())
+    q = unit_quartiles(analysis, ALL_LEVELS, numeric_measures())
+    return q.select(F.col("unit_level").alias("level"), "unit", "measure", "n", "q1", "median",
+                    "q3")
 
 
 def numeric_quartiles_query(spark: SparkSession, source_dir: str) -> DataFrame:
