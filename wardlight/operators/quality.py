@@ -36,6 +36,63 @@ def filter_period(df: DataFrame, column: str, start, end) -> DataFrame:
     return df.where(F.col(column).between(F.lit(start), F.lit(end)))
 
 
+def filter_missing(df: DataFrame, columns: Sequence[str], keep: str = "present") -> DataFrame:
+    """Keep rows whose ``columns`` are all present (``keep="present"``) or all missing."""
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & (F.col(c).isNotNull() if keep == "present" else F.col(c).isNull())
+    return df.where(cond)
+
+
+def filter_status_conflict(df: DataFrame, status: str, values: Sequence[str],
+                           details: Sequence[str]) -> DataFrame:
+    """Drop rows marked with one of ``values`` that still carry any detail."""
+    any_detail = F.lit(False)
+    for d in details:
+        any_detail = any_detail | F.col(d).isNotNull()
+    return df.where(~violated(F.col(status).isin(list(values)) & any_detail))
+
+
+def filter_required_when(df: DataFrame, condition: Column, required: str) -> DataFrame:
+    """Drop rows missing a field that another field makes mandatory."""
+    return df.where(~violated(condition & F.col(required).isNull()))
+
+
+def filter_event_lead(df: DataFrame, anchor: str, event: str, minutes: int) -> DataFrame:
+    """Drop events timed more than ``minutes`` before the anchor; untimed rows stay."""
+    gap = F.col(event) - F.col(anchor)
+    return df.where(gap.isNull() | (gap >= -minutes))
+
+
+def filter_subgroup(df: DataFrame, column: str, include: Sequence | None = None,
+                    exclude: Sequence | None = None) -> DataFrame:
+    """Rows whose value is in ``include`` and not in ``exclude``."""
+    cond = F.lit(True)
+    if include is not None:
+        cond = cond & F.col(column).isin(list(include))
+    if exclude:
+        cond = cond & ~F.coalesce(F.col(column).isin(list(exclude)), F.lit(False))
+    return df.where(cond)
+
+
+def filter_any_flag(df: DataFrame, columns: Sequence[str], value=1) -> DataFrame:
+    """Rows where at least one of ``columns`` equals ``value``."""
+    return df.where(F.exists(F.array(*[F.col(c) for c in columns]), lambda x: x == value))
+
+
+def flag_duplicate_keys(df: DataFrame, keys: Sequence[str], out: str = "duplicated") -> DataFrame:
+    """Mark rows whose key occurs more than once with 1, others 0, without fan-out.
+
+    Repeated keys are joined back once each (a key table has one row per
+    key), so a key held by many rows never multiplies them.
+    """
+    dups = duplicated_keys(df, keys).select(
+        *[F.col(k).alias(f"_dup_key{i}") for i, k in enumerate(keys)], F.lit(1).alias("_dup"))
+    cond = [F.col(k).eqNullSafe(F.col(f"_dup_key{i}")) for i, k in enumerate(keys)]
+    joined = df.join(dups, on=cond, how="left")
+    return joined.select(*df.columns, F.coalesce(F.col("_dup"), F.lit(0)).alias(out))
+
+
 def duplicated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys held by more than one row, with their row counts.
 

@@ -299,3 +299,31 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Co
     """
     w = Window.partitionBy(*group_cols).orderBy(*order)
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k)
+
+
+def crosstab(df: DataFrame, group_cols: Sequence[str], row: str, col: str,
+             row_levels: Sequence[str], col_levels: Sequence[str]) -> DataFrame:
+    """Dense two-way counts per group over declared levels; other values are left out."""
+    rows = df.where(F.col(row).isin(list(row_levels)) & F.col(col).isin(list(col_levels)))
+    counts = rows.groupBy(*group_cols, row, col).agg(F.count(F.lit(1)).alias("n"))
+    cells = [(r, c) for r in row_levels for c in col_levels]
+    return fill_declared(counts, rows, group_cols, [row, col], cells)
+
+
+def crosstab_margins(counts: DataFrame, group_cols: Sequence[str], row: str, col: str,
+                     total: str = "Total") -> DataFrame:
+    """Add row, column and grand totals to a zero-filled two-way count table."""
+    n = F.sum("n").alias("n")
+    row_tot = counts.groupBy(*group_cols, row).agg(n).withColumn(col, F.lit(total))
+    col_tot = counts.groupBy(*group_cols, col).agg(n).withColumn(row, F.lit(total))
+    grand = counts.groupBy(*group_cols).agg(n).withColumn(row, F.lit(total)).withColumn(
+        col, F.lit(total))
+    return counts.select(*group_cols, row, col, "n").unionByName(row_tot).unionByName(
+        col_tot).unionByName(grand)
+
+
+def crosstab_percent(counts: DataFrame, group_cols: Sequence[str], within: str,
+                     digits: int = 1) -> DataFrame:
+    """Percent of each cell within its level of ``within`` (row or column percents)."""
+    total = F.sum("n").over(Window.partitionBy(*group_cols, within))
+    return counts.withColumn("percent", rounded_percent(F.col("n"), total, digits))

@@ -15,6 +15,7 @@ from wardlight.functions.numeric import rounded_percent
 from wardlight.functions.temporal import WEEKDAYS
 from wardlight.operators.summaries import (
     complete_levels,
+    crosstab_margins,
     fill_declared,
     histogram,
     melt,
@@ -224,11 +225,7 @@ def weekday_bundle_crosstab_query(spark: SparkSession, source_dir: str) -> DataF
 
 def _with_margins(counts: DataFrame, group_cols, row: str, col: str, total: str = "Total"):
     """Add row, column and grand totals to a zero-filled two-way count table."""
-    row_tot = counts.groupBy(*group_cols, row).agg(F.sum("n").alias("n")).withColumn(col, F.lit(total))
-    col_tot = counts.groupBy(*group_cols, col).agg(F.sum("n").alias("n")).withColumn(row, F.lit(total))
-    grand = counts.groupBy(*group_cols).agg(F.sum("n").alias("n")).withColumn(
-        row, F.lit(total)).withColumn(col, F.lit(total))
-    return counts.unionByName(row_tot).unionByName(col_tot).unionByName(grand)
+    return crosstab_margins(counts, group_cols, row, col, total)
 
 
 def severity_review_crosstab(analysis: DataFrame) -> DataFrame:
