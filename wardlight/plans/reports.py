@@ -261,10 +261,9 @@ def widen_report(long: DataFrame, labels: DataFrame) -> DataFrame:
     """
     cells = materialize(_cells(long))
     order = _column_order(cells)
-    wide = widen(cells, ["unit_level", "unit"], "name", "value", [n for n, _ in order],
-                 dict(order))
-    return labels.join(wide, ["unit_level", "unit"], "inner").select(
-        "unit_level", "unit", *HEADER_COLUMNS, *[n for n, _ in order])
+    keys = ["unit_level", "unit"]
+    return widen(cells, keys, "name", "value", [n for n, _ in order], dict(order),
+                 head=labels.select(*keys, *HEADER_COLUMNS))
 
 
 def _labels(analysis: DataFrame, national: bool, hospitals: bool) -> DataFrame:
