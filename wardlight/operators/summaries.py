@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.numeric import rounded_percent
+from wardlight.session import materialize
 
 ALL_UNIT = "All"
 
@@ -175,14 +176,42 @@ def unit_frequencies(
     column is named ``unit_level``.
     """
     long = melt(df, UNIT_GRAIN, columns, "_key", "_lvl")
-    fine = long.groupBy(*UNIT_GRAIN, "_key", "_lvl").agg(F.count(F.lit(1)).alias("n"))
-    units = with_units(fine, levels).withColumnRenamed("level", "unit_level")
-    counts = units.groupBy("unit_level", "unit", F.col("_key").alias(key_col),
-                           F.col("_lvl").alias(level_col)).agg(F.sum("n").alias("n"))
+    counts = unit_counts(long, levels, ["_key", "_lvl"]).select(
+        F.col("level").alias("unit_level"), "unit", F.col("_key").alias(key_col),
+        F.col("_lvl").alias(level_col), "n")
     return counts_to_frequencies(counts, ["unit_level", "unit"], key_col, level_col, declared,
                                  digits)
 
 
+def unit_counts(
+    df: DataFrame,
+    levels: Sequence[str],
+    keys: Sequence[Column | str],
+    tallies: dict[str, Column] | None = None,
+    country_nulls: bool = False,
+) -> DataFrame:
+    """Row counts per report unit and key values, counted once per hospital.
+
+    Rows are counted by hospital, country and ``keys`` in one aggregation
+    (partial counts are combined before the shuffle, so a hospital holding
+    most rows adds no skew); only that small table is repeated for the
+    country and whole-audit units and summed.  ``tallies`` are conditions
+    counted alongside (``count_if``).  The result is sized by units times key
+    values and is checkpointed, so zero-filling, margins and percents read
+    it instead of scanning the source again.  Returns ``(level, unit, *keys,
+    n, *tallies)``.
+    """
+    tallies = tallies or {}
+    fine = df.groupBy(*UNIT_GRAIN, *keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.count_if(cond).alias(name) for name, cond in tallies.items()])
+    values = ["n", *tallies]
+    key_names = [k for k in fine.columns if k not in UNIT_GRAIN and k not in values]
+    rolled = with_units(fine, levels, country_nulls).groupBy("level", "unit", *key_names).agg(
+        *[F.sum(v).cast("long").alias(v) for v in values])
+    return materialize(rolled)
+
+
 def unit_quartiles(
     df: DataFrame,
     levels: Sequence[str],

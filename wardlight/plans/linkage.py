@@ -150,11 +150,10 @@ def area_match_by_country_query(spark: SparkSession, source_dir: str) -> DataFra
 
 def cohort_counts_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cohort admissions for the whole audit, each country and each hospital."""
-    from wardlight.operators.summaries import with_units
+    from wardlight.operators.summaries import unit_counts
 
     enriched = enriched_from_source(spark, source_dir)
-    units = with_units(enriched, ("all", "country", "hospital"), country_nulls=True)
-    return units.groupBy("level", "unit").agg(F.count(F.lit(1)).alias("n"))
+    return unit_counts(enriched, ("all", "country", "hospital"), [], country_nulls=True)
 
 
 def surrogate_keys(cohort: DataFrame, mapping_root: str | None = None) -> DataFrame:

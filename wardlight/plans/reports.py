@@ -11,15 +11,27 @@ depends on the number of measure families, not on the number of units.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.temporal import WEEKDAYS
 from wardlight.operators.reshape import conform_columns, stack_frames, widen
-from wardlight.operators.summaries import unit_frequencies, unit_quartiles, with_units
+from wardlight.operators.summaries import (
+    UNIT_GRAIN,
+    unit_frequencies,
+    unit_quartiles,
+    with_units,
+)
 from wardlight.plans.benchmark import BENCHMARK_COLUMNS, hospital_benchmark
 from wardlight.plans.cohort import cohort_from_source
-from wardlight.plans.measures import SEVERITY_LEVELS, analysis_from_source, survived
+from wardlight.plans.measures import (
+    AUDIT_TABLES,
+    SEVERITY_LEVELS,
+    analysis_from_source,
+    survived,
+)
 from wardlight.plans.summaries import (
     arrival_grid,
     category_columns,
@@ -34,6 +46,7 @@ from wardlight.plans.summaries import (
 from wardlight.session import materialize
 from wardlight.sources.readers import read_table
 from wardlight.sources.sinks import table_path, write_report
+from wardlight.sources.store import stored_table
 
 c = F.col
 
@@ -167,9 +180,26 @@ def report_measures_long(analysis: DataFrame, national: bool = True,
     return stack_frames(parts).select(*LONG_SCHEMA_COLUMNS)
 
 
+def measures_long_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The long measure table of the audit under ``source_dir``, kept as a stored table.
+
+    National, hospital and combined reports all widen slices of this one
+    table, so the measure families are computed once per input, not once per
+    report.
+    """
+    inputs = [os.path.join(source_dir, f"{t}.parquet") for t in AUDIT_TABLES]
+    return stored_table(spark, "report_measures", inputs,
+                        lambda: report_measures_long(analysis_from_source(spark, source_dir)))
+
+
+def _slice(long: DataFrame, national: bool, hospitals: bool) -> DataFrame:
+    levels = (["all", "country"] if national else []) + (["hospital"] if hospitals else [])
+    return long.where(c("unit_level").isin(levels))
+
+
 def report_measures_long_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """All report measures of all units before widening."""
-    return report_measures_long(analysis_from_source(spark, source_dir))
+    return measures_long_from_source(spark, source_dir)
 
 
 # ------------------------------------------------------------------ widening
@@ -268,11 +298,12 @@ def widen_report(long: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _labels(analysis: DataFrame, national: bool, hospitals: bool) -> DataFrame:
     levels = tuple((["all", "country"] if national else []) + (["hospital"] if hospitals else []))
-    units = with_units(analysis, levels).withColumnRenamed("level", "unit_level")
+    names = {"_hn": "hospital_name", "_tc": "trust_code", "_tn": "trust_name"}
+    per_hospital = analysis.groupBy(*UNIT_GRAIN).agg(
+        F.count(F.lit(1)).alias("cases_n"), *[F.max(v).alias(k) for k, v in names.items()])
+    units = with_units(per_hospital, levels).withColumnRenamed("level", "unit_level")
     per_unit = units.groupBy("unit_level", "unit").agg(
-        F.count(F.lit(1)).alias("cases_n"),
-        F.max("hospital_name").alias("_hn"), F.max("trust_code").alias("_tc"),
-        F.max("trust_name").alias("_tn"))
+        F.sum("cases_n").alias("cases_n"), *[F.max(k).alias(k) for k in names])
     hosp = c("unit_level") == "hospital"
     return per_unit.select(
         "unit_level", "unit",
@@ -286,17 +317,20 @@ def _labels(analysis: DataFrame, national: bool, hospitals: bool) -> DataFrame:
 def widen_report_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """National and hospital rows in the export layout, before conforming names."""
     analysis = analysis_from_source(spark, source_dir)
-    return widen_report(materialize(report_measures_long(analysis)),
+    return widen_report(measures_long_from_source(spark, source_dir),
                         _labels(analysis, True, True))
 
 
-def build_reports(analysis: DataFrame, exclude: list[str] | None = None):
+def build_reports(analysis: DataFrame, exclude: list[str] | None = None,
+                  long: DataFrame | None = None):
     """National and hospital reports from one pass over the measure families.
 
     Returns ``(national, hospital)``, both conformed to export names.  Units
     in ``exclude`` (hospital codes) are left out of the hospital report.
+    ``long`` is the measure table of ``analysis`` when already built.
     """
-    long = materialize(report_measures_long(analysis))
+    if long is None:
+        long = materialize(report_measures_long(analysis))
     labels = _labels(analysis, True, True)
     national_levels = ["all", "country"]
     national = widen_report(long.where(c("unit_level").isin(national_levels)),
@@ -313,20 +347,21 @@ def build_reports(analysis: DataFrame, exclude: list[str] | None = None):
 def national_report_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """One wide row for the whole audit and one per country."""
     analysis = analysis_from_source(spark, source_dir)
-    long = materialize(report_measures_long(analysis, national=True, hospitals=False))
+    long = _slice(measures_long_from_source(spark, source_dir), True, False)
     return conform_columns(widen_report(long, _labels(analysis, True, False)))
 
 
 def hospital_report_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """One wide row per hospital, for feedback to each hospital."""
     analysis = analysis_from_source(spark, source_dir)
-    long = materialize(report_measures_long(analysis, national=False, hospitals=True))
+    long = _slice(measures_long_from_source(spark, source_dir), False, True)
     return conform_columns(widen_report(long, _labels(analysis, False, True)))
 
 
 def stack_reports_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """National and hospital rows stacked into one table despite differing columns."""
-    national, hospital = build_reports(analysis_from_source(spark, source_dir))
+    national, hospital = build_reports(analysis_from_source(spark, source_dir),
+                                       long=measures_long_from_source(spark, source_dir))
     return stack_frames([national, hospital])
 
 
@@ -336,7 +371,8 @@ def conform_report_query(spark: SparkSession, source_dir: str) -> DataFrame:
     Hospital rows lack the national-only measures: their counts are set to
     zero and their percents and quartiles left missing.
     """
-    national, hospital = build_reports(analysis_from_source(spark, source_dir))
+    national, hospital = build_reports(analysis_from_source(spark, source_dir),
+                                       long=measures_long_from_source(spark, source_dir))
     stacked = stack_frames([national, hospital])
     return conform_columns(stacked, template=national.columns,
                            relabel={"Died as inpatient": "died", "Patient too unwell": "unwell"})
@@ -350,7 +386,7 @@ def export_reports_query(spark: SparkSession, source_dir: str) -> DataFrame:
     analysis = analysis_from_source(spark, source_dir)
     bench = hospital_benchmark(cohort_from_source(spark, source_dir),
                                read_table(spark, source_dir, "hospitals"))
-    national, hospital = build_reports(analysis)
+    national, hospital = build_reports(analysis, long=measures_long_from_source(spark, source_dir))
     outputs = {
         "national_report": national,
         "hospital_report": hospital,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.numeric import rounded_percent
 from wardlight.functions.temporal import WEEKDAYS
+from wardlight.session import materialize
 from wardlight.operators.summaries import (
     complete_levels,
     crosstab_margins,
@@ -22,6 +23,8 @@ from wardlight.operators.summaries import (
     observed_levels,
     quartile_summary,
     top_k_per_group,
+    UNIT_GRAIN,
+    unit_counts,
     unit_frequencies,
     unit_quartiles,
     with_units,
@@ -151,9 +154,10 @@ def numeric_quartiles_query(spark: SparkSession, source_dir: str) -> DataFrame:
 def review_delay_by_severity(analysis: DataFrame) -> DataFrame:
     rows = analysis.where(c("severity4").isNotNull())
     units = with_units(rows, ALL_AND_COUNTRIES).withColumnRenamed("severity4", "severity")
-    q = quartile_summary(units, ["unit", "severity"], {"review_hours": c("review_min") / 60.0})
+    q = materialize(quartile_summary(units, ["unit", "severity"],
+                                     {"review_hours": c("review_min") / 60.0}))
     return fill_declared(
-        q.drop("measure"), units, ["unit"], ["severity"], [(s,) for s in SEVERITY_LEVELS]
+        q.drop("measure"), q, ["unit"], ["severity"], [(s,) for s in SEVERITY_LEVELS]
     ).select("unit", "severity", "n", "q1", "median", "q3")
 
 
@@ -166,10 +170,9 @@ GRID_CELLS = [(d, s) for d in WEEKDAYS for s in SLOTS]
 
 
 def arrival_grid(analysis: DataFrame) -> DataFrame:
-    rows = with_units(analysis.where(c("arrival_slot").isNotNull()), ALL_LEVELS)
-    counts = rows.groupBy("level", "unit", c("arrival_weekday").alias("weekday"),
-                          c("arrival_slot").alias("slot")).agg(F.count(F.lit(1)).alias("n"))
-    full = fill_declared(counts, rows, ["level", "unit"], ["weekday", "slot"], GRID_CELLS)
+    counts = unit_counts(analysis.where(c("arrival_slot").isNotNull()), ALL_LEVELS,
+                         [c("arrival_weekday").alias("weekday"), c("arrival_slot").alias("slot")])
+    full = fill_declared(counts, counts, ["level", "unit"], ["weekday", "slot"], GRID_CELLS)
     day_total = F.sum("n").over(Window.partitionBy("level", "unit", "weekday"))
     return full.withColumn("weekday_total", day_total.cast("long")).select(
         "level", "unit", "weekday", "slot", F.col("n").cast("long").alias("n"),
@@ -182,14 +185,14 @@ def arrival_grid_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def event_rate_grid(analysis: DataFrame) -> DataFrame:
-    rows = with_units(analysis.where(c("arrival_slot").isNotNull()), ALL_LEVELS)
+    rows = analysis.where(c("arrival_slot").isNotNull())
     measures = {"pef_recorded": c("pef").isNotNull(),
                 "steroids_4h": F.coalesce(c("steroids_4h"), F.lit(False))}
-    long = melt(rows, ["level", "unit", "arrival_weekday", "arrival_slot"], measures,
+    long = melt(rows, [*UNIT_GRAIN, "arrival_weekday", "arrival_slot"], measures,
                 "measure", "ok", cast=None)
-    counts = long.groupBy("measure", "level", "unit", c("arrival_weekday").alias("weekday"),
-                          c("arrival_slot").alias("slot")).agg(
-        F.count(F.lit(1)).alias("arrivals"), F.count_if(c("ok")).alias("qualifying"))
+    counts = unit_counts(long, ALL_LEVELS, ["measure", c("arrival_weekday").alias("weekday"),
+                                            c("arrival_slot").alias("slot")],
+                         {"qualifying": c("ok")}).withColumnRenamed("n", "arrivals")
     full = fill_declared(counts, counts, ["measure", "level", "unit"], ["weekday", "slot"],
                          GRID_CELLS, ["arrivals", "qualifying"])
     day = F.sum("qualifying").over(Window.partitionBy("measure", "level", "unit", "weekday"))
@@ -208,11 +211,9 @@ def event_rate_grid_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weekday_bundle_crosstab(analysis: DataFrame) -> DataFrame:
     rows = analysis.where(c("discharge_weekday").isNotNull() & c("bundle").isin(BUNDLE_LEVELS))
-    rows = with_units(rows, ALL_LEVELS)
-    counts = rows.groupBy("level", "unit", c("discharge_weekday").alias("weekday"),
-                          "bundle").agg(F.count(F.lit(1)).alias("n"))
+    counts = unit_counts(rows, ALL_LEVELS, [c("discharge_weekday").alias("weekday"), "bundle"])
     cells = [(d, b) for d in WEEKDAYS for b in BUNDLE_LEVELS]
-    full = fill_declared(counts, rows, ["level", "unit"], ["weekday", "bundle"], cells)
+    full = fill_declared(counts, counts, ["level", "unit"], ["weekday", "bundle"], cells)
     day = F.sum("n").over(Window.partitionBy("level", "unit", "weekday"))
     return full.select("level", "unit", "weekday", "bundle", c("n").cast("long").alias("n"),
                        rounded_percent(c("n"), day).alias("percent"))
@@ -230,11 +231,10 @@ def _with_margins(counts: DataFrame, group_cols, row: str, col: str, total: str
 
 def severity_review_crosstab(analysis: DataFrame) -> DataFrame:
     rows = analysis.where(c("severity4").isNotNull() & c("review").isin("Yes", "No"))
-    rows = with_units(rows, ALL_AND_COUNTRIES)
-    counts = rows.groupBy("unit", c("severity4").alias("severity"), "review").agg(
-        F.count(F.lit(1)).alias("n"))
+    counts = unit_counts(rows, ALL_AND_COUNTRIES,
+                         [c("severity4").alias("severity"), "review"]).drop("level")
     cells = [(s, r) for s in SEVERITY_LEVELS for r in ["Yes", "No"]]
-    full = fill_declared(counts, rows, ["unit"], ["severity", "review"], cells)
+    full = fill_declared(counts, counts, ["unit"], ["severity", "review"], cells)
     table = _with_margins(full.select("unit", "severity", "review", "n"), ["unit"],
                           "severity", "review")
     column_total = F.sum(F.when(c("severity") == "Total", c("n"))).over(
@@ -266,16 +266,15 @@ def outcome_exposure_levels():
 
 def outcome_by_care(analysis: DataFrame) -> DataFrame:
     outcomes, exposures = outcome_exposure_levels()
-    rows = with_units(analysis, ALL_AND_COUNTRIES)
     pairs = [
         F.struct(F.lit(o).alias("outcome"), ov.alias("outcome_level"),
                  F.lit(e).alias("exposure"), ev.alias("exposure_level"))
         for o, ov in outcomes.items() for e, ev in exposures.items()
     ]
-    long = rows.select("unit", F.inline(F.array(*pairs))).where(
+    long = analysis.select(*UNIT_GRAIN, F.inline(F.array(*pairs))).where(
         c("outcome_level").isNotNull() & c("exposure_level").isNotNull())
-    counts = long.groupBy("unit", "outcome", "outcome_level", "exposure", "exposure_level").agg(
-        F.count(F.lit(1)).alias("n"))
+    counts = unit_counts(long, ALL_AND_COUNTRIES, ["outcome", "outcome_level", "exposure",
+                                                   "exposure_level"]).drop("level")
     keys, lv = ["outcome", "exposure"], ["outcome_level", "exposure_level"]
     full = complete_levels(counts, ["unit"], keys, lv, observed_levels(counts, keys, lv))
     level_total = F.sum("n").over(Window.partitionBy("unit", "outcome", "exposure",
@@ -304,11 +303,12 @@ def discharge_variables():
 
 def discharge_by_review(analysis: DataFrame) -> DataFrame:
     spark = analysis.sparkSession
-    rows = with_units(analysis.where(c("review").isin("Yes", "No")), ALL_AND_COUNTRIES)
+    rows = analysis.where(c("review").isin("Yes", "No"))
     variables = discharge_variables()
-    long = melt(rows, ["unit", "review"], {k: v for k, (v, _) in variables.items()},
-                "variable", "level")
-    counts = long.groupBy("unit", "variable", "level", "review").agg(F.count(F.lit(1)).alias("n"))
+    long = melt(rows, [*UNIT_GRAIN, "review"], {k: v for k, (v, _) in variables.items()},
+                "variable", "_lvl")
+    counts = unit_counts(long, ALL_AND_COUNTRIES, ["variable", "_lvl", "review"]).select(
+        "unit", "variable", c("_lvl").alias("level"), "review", "n")
     levels = spark.createDataFrame(
         [(k, lv, r) for k, (_, lvs) in variables.items() for lv in lvs for r in ("Yes", "No")],
         "variable string, level string, review string")
@@ -356,10 +356,9 @@ QUINTILE_INDICES = ["england_quintile", "wales_quintile", "scotland_quintile"]
 
 
 def deprivation_frequencies(analysis: DataFrame) -> DataFrame:
-    units = with_units(analysis, ALL_LEVELS)
-    long = melt(units, ["level", "unit"], {k: c(k) for k in QUINTILE_INDICES}, "index",
+    long = melt(analysis, UNIT_GRAIN, {k: c(k) for k in QUINTILE_INDICES}, "index",
                 "quintile", cast="int")
-    counts = long.groupBy("level", "unit", "index", "quintile").agg(F.count(F.lit(1)).alias("n"))
+    counts = unit_counts(long, ALL_LEVELS, ["index", "quintile"])
     cells = [(i, q) for i in QUINTILE_INDICES for q in range(1, 6)]
     full = fill_declared(counts.where(c("quintile").isNotNull()), counts, ["level", "unit"],
                          ["index", "quintile"], cells)
