@@ -25,8 +25,11 @@ def rank_buckets(
     """
     ranked = df.where(F.col(rank).isNotNull())
     numbered = global_row_number(ranked, [rank, tie_breaker], "_rn")
+    # The row count is a scalar subquery held in one column, so it runs once
+    # rather than once per reference in the bucket expression.
     total = ranked.agg(F.count(F.lit(1)).alias("_n")).scalar()
-    bucketed = numbered.withColumn(out, bucket_of_row(F.col("_rn"), total, n)).drop("_rn")
+    bucketed = numbered.withColumn("_total", total).withColumn(
+        out, bucket_of_row("_rn", "_total", n)).drop("_rn", "_total")
     unranked = df.where(F.col(rank).isNull()).withColumn(out, F.lit(None).cast("int"))
     return bucketed.unionByName(unranked)
 
@@ -40,18 +43,25 @@ def whole_table_value(df: DataFrame, aggregate: Column) -> Column:
     return df.select(aggregate).scalar()
 
 
-def median_split(df: DataFrame, column: str, median_out: str, flag_out: str) -> DataFrame:
-    """Add the whole-table median of ``column`` and whether each value exceeds it."""
-    m = whole_table_value(df, F.percentile(F.col(column), 0.5))
+def median_split(df: DataFrame, column: str, median_out: str, flag_out: str,
+                 over: DataFrame | None = None) -> DataFrame:
+    """Add the whole-table median of ``column`` and whether each value exceeds it.
+
+    ``over`` is the table whose values define the median (default ``df``);
+    pass the narrowest table holding the same rows, so the subquery scans
+    one column instead of repeating ``df``'s joins.
+    """
+    m = whole_table_value(df if over is None else over, F.percentile(F.col(column), 0.5))
     c = F.col(column)
     return df.withColumn(median_out, m.cast("double")).withColumn(
         flag_out, F.when(c.isNotNull(), c > F.col(median_out))
     )
 
 
-def mean_center(df: DataFrame, column: str, out: str) -> DataFrame:
-    """Subtract the whole-table mean of non-NULL ``column`` values."""
-    mean = whole_table_value(df, F.avg(F.col(column).cast("double")))
+def mean_center(df: DataFrame, column: str, out: str,
+                over: DataFrame | None = None) -> DataFrame:
+    """Subtract the whole-table mean of non-NULL ``column`` values (of ``over`` if given)."""
+    mean = whole_table_value(df if over is None else over, F.avg(F.col(column).cast("double")))
     return df.withColumn(out, F.col(column).cast("double") - mean)
 
 

@@ -161,30 +161,35 @@ def with_calendar(df: DataFrame) -> DataFrame:
     })
 
 
-def with_stay_split(df: DataFrame) -> DataFrame:
+def with_stay_split(df: DataFrame, cohort: DataFrame | None = None) -> DataFrame:
     """Whole-cohort median stay, computed once before any grouping."""
-    return median_split(df, "stay_days", "median_stay", "long_stay")
+    return median_split(df, "stay_days", "median_stay", "long_stay", over=cohort)
 
 
-def with_centred_age(df: DataFrame) -> DataFrame:
-    return mean_center(df, "age", "age_centred")
+def with_centred_age(df: DataFrame, cohort: DataFrame | None = None) -> DataFrame:
+    return mean_center(df, "age", "age_centred", over=cohort)
 
 
-def derive_measures(df: DataFrame) -> DataFrame:
-    """Every derived measure, in dependency order."""
+def derive_measures(df: DataFrame, cohort: DataFrame | None = None) -> DataFrame:
+    """Every derived measure, in dependency order.
+
+    ``cohort`` holds the same admissions as ``df`` before lookups were
+    attached; when given, the whole-cohort median stay and mean age are
+    computed from it, so those statistics do not repeat the lookup joins.
+    """
     out = with_care_targets(df)
     out = with_pef_baseline(out)
     out = with_severity(out)
     out = with_good_practice(out)
     out = with_model_codings(out)
     out = with_calendar(out)
-    out = with_stay_split(out)
-    return with_centred_age(out)
+    out = with_stay_split(out, cohort)
+    return with_centred_age(out, cohort)
 
 
-def analysis_table(enriched: DataFrame) -> DataFrame:
+def analysis_table(enriched: DataFrame, cohort: DataFrame | None = None) -> DataFrame:
     """The de-identified analysis table: enriched cohort plus derived measures."""
-    return derive_measures(enriched)
+    return derive_measures(enriched, cohort)
 
 
 AUDIT_TABLES = ["admissions", "hospitals", "england_areas", "wales_areas", "scotland_areas"]
@@ -194,7 +199,8 @@ def analysis_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
     """The analysis table of the audit under ``source_dir``, kept as a stored table."""
     inputs = [os.path.join(source_dir, f"{t}.parquet") for t in AUDIT_TABLES]
     return stored_table(spark, "analysis", inputs,
-                        lambda: analysis_table(enriched_from_source(spark, source_dir)))
+                        lambda: analysis_table(enriched_from_source(spark, source_dir),
+                                               cohort_from_source(spark, source_dir)))
 
 
 def measures_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
