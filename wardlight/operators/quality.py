@@ -109,23 +109,27 @@ def duplicated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def drop_all_duplicates(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove every row whose key repeats; no copy survives.
 
-    Unlike ``dropDuplicates`` this keeps only keys seen exactly once.  One
-    aggregation per key counts the rows and carries one of them; keys with a
-    count of one give back their row.  Map-side partial aggregation reduces a
-    key held by a large share of all rows to one row per task before the
-    shuffle, and the input is read once.  NULL key parts group together, so
-    repeated rows with a missing key part are removed too.
+    Unlike ``dropDuplicates`` this keeps only keys seen exactly once.  Keys
+    are counted in a hash aggregation that shuffles only the key columns
+    (partial counts are combined map-side, so a key held by a large share of
+    all rows becomes one row per task), and rows are then anti-joined with
+    the repeated keys.  Whole rows are never sorted or shuffled for this:
+    when the repeated keys are few, adaptive execution broadcasts them and
+    the rows stay where they are; otherwise the shuffle join splits skewed
+    keys.  NULL key parts match each other, so repeated rows with a missing
+    key part are removed too.
     """
-    columns = df.columns
-    packed = df.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
-                       F.struct(*columns).alias("_row"))
-    key_cols = [f"_key{i}" for i in range(len(keys))]
-    once = (
-        packed.groupBy(*key_cols)
-        .agg(F.count(F.lit(1)).alias("_rows"), F.any_value("_row").alias("_row"))
-        .where(F.col("_rows") == 1)
+    repeated = (
+        df.groupBy(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)])
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > 1)
+        .drop("_rows")
     )
-    return once.select("_row.*")
+    cond = None
+    for i, k in enumerate(keys):
+        part = df[k].eqNullSafe(repeated[f"_key{i}"])
+        cond = part if cond is None else cond & part
+    return df.join(repeated, cond, "left_anti")
 
 
 def exclusion_funnel(
