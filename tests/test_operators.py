@@ -120,3 +120,33 @@ def test_stack_and_conform(spark):
     rows = {r.unit: r for r in conformed.collect()}
     assert conformed.columns == ["unit", "x_n", "x_perc", "z_n", "why_n"]
     assert rows["H1"].x_n == 0 and rows["H1"].x_perc is None and rows["All"].z_n == 0
+
+
+def test_unit_counts_match_brute_force(spark):
+    from collections import Counter
+
+    from wardlight.operators.quality import drop_all_duplicates
+    from wardlight.operators.summaries import unit_counts
+
+    # Made-up rows: one hospital holds most rows, one has no country, keys include NULLs.
+    rows = ([("H1", "England", "a", True)] * 40 + [("H1", "England", None, False)] * 3
+            + [("H2", "England", "b", False), ("H3", "Wales", "a", True),
+               ("H4", None, "b", True), ("H4", None, "a", None)])
+    df = spark.createDataFrame(rows, "hospital_code string, country string, k string, ok boolean")
+    got = unit_counts(df, ("all", "country", "hospital"), ["k"], {"hits": F.col("ok")})
+    expect_n, expect_hits = Counter(), Counter()
+    for h, country, k, ok in rows:
+        units = [("all", "All"), ("hospital", h)] + ([("country", country)] if country else [])
+        for unit in units:
+            expect_n[(*unit, k)] += 1
+            expect_hits[(*unit, k)] += int(bool(ok))
+    actual = {(r.level, r.unit, r.k): (r.n, r.hits) for r in got.collect()}
+    assert actual == {key: (expect_n[key], expect_hits[key]) for key in expect_n}
+
+    # Every copy of a repeated key goes, NULL key parts included; single keys stay.
+    visits = spark.createDataFrame(
+        [("p1", 1, "r1"), ("p1", 1, "r2"), ("p2", 1, "r3"), ("p3", None, "r4"),
+         ("p3", None, "r5"), ("p4", None, "r6")], "patient string, day int, rec string")
+    kept = drop_all_duplicates(visits, ["patient", "day"])
+    assert sorted(r.rec for r in kept.collect()) == ["r3", "r6"]
+    assert kept.columns == visits.columns
