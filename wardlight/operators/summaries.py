@@ -221,8 +221,8 @@ def unit_quartiles(
     """Count and interpolated quartiles of many measures for report units.
 
     Values are counted by hospital, measure and value once; the country and
-    whole-audit units reuse those counts through ``percentile`` with a
-    frequency argument, which gives the same result as over the raw rows.
+    whole-audit units reuse those counts (``quantiles_of_counts``), which
+    gives the same result as ``percentile`` over the raw rows.
     Returns ``(unit_level, unit, key_col, n, q1, median, q3)``.
     """
     long = melt(df, UNIT_GRAIN, measures, "_key", "value", cast="double")
@@ -234,11 +234,57 @@ def unit_quartiles(
         .withColumn("freq", F.lit(0).cast("long"))
     units = with_units(fine.unionByName(present), levels).withColumnRenamed("level",
                                                                             "unit_level")
-    q = F.percentile(F.col("value"), QUARTILES, F.col("freq"))
-    return units.groupBy("unit_level", "unit", F.col("_key").alias(key_col)).agg(
-        F.sum("freq").cast("long").alias("n"), q.alias("_q")
-    ).select("unit_level", "unit", key_col, "n", F.col("_q")[0].alias("q1"),
-             F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    groups = ["unit_level", "unit", key_col]
+    rolled = units.groupBy("unit_level", "unit", F.col("_key").alias(key_col), "value").agg(
+        F.sum("freq").alias("freq"))
+    q = quantiles_of_counts(rolled, groups, "value", "freq", QUARTILES, ["q1", "median", "q3"])
+    return q.select(*groups, F.col("n").cast("long").alias("n"), "q1", "median", "q3")
+
+
+def quantiles_of_counts(
+    counts: DataFrame,
+    group_cols: Sequence[str],
+    value: str,
+    freq: str,
+    probabilities: Sequence[float],
+    names: Sequence[str],
+) -> DataFrame:
+    """Exact interpolated quantiles per group from a table of value counts.
+
+    The same result as ``percentile(value, p, freq)``: position ``(n - 1) p``
+    between the order statistics at its floor and ceiling, interpolated as
+    Spark does.  A running count over each group's values (a window, which
+    sorts and spills) finds the order statistics, so no task holds a group's
+    distinct values in memory.  NULL values and zero counts are ignored; a
+    group without values has ``n = 0`` and NULL quantiles.  Returns
+    ``(*group_cols, n, *names)``.
+    """
+    v = F.col("_v")
+    weight = F.when(v.isNotNull(), F.col("_f")).otherwise(F.lit(0))
+    whole = Window.partitionBy(*group_cols)
+    running = whole.orderBy(v.asc_nulls_first()).rowsBetween(Window.unboundedPreceding,
+                                                             Window.currentRow)
+    ranked = counts.select(*group_cols, F.col(value).cast("double").alias("_v"),
+                           F.col(freq).alias("_f")).withColumns(
+        {"_cum": F.sum(weight).over(running), "_n": F.sum(weight).over(whole)})
+    n, cum = F.col("_n"), F.col("_cum")
+    aggs = [F.max(n).alias("n")]
+    for p, name in zip(probabilities, names):
+        pos = (n - 1) * F.lit(p)
+        aggs += [
+            F.max(pos).alias(f"_{name}_pos"),
+            F.min(F.when(cum >= F.floor(pos) + 1, v)).alias(f"_{name}_lo"),
+            F.min(F.when(cum >= F.ceil(pos) + 1, v)).alias(f"_{name}_hi"),
+        ]
+    found = ranked.groupBy(*group_cols).agg(*aggs)
+    out = []
+    for name in names:
+        pos = F.col(f"_{name}_pos")
+        lower, higher = F.floor(pos), F.ceil(pos)
+        lo, hi = F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
+        out.append(F.when((higher == lower) | (hi == lo), lo)
+                   .otherwise((higher - pos) * lo + (pos - lower) * hi).alias(name))
+    return found.select(*group_cols, F.coalesce(F.col("n"), F.lit(0)).alias("n"), *out)
 
 
 QUARTILES = [0.25, 0.5, 0.75]
