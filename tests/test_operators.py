@@ -150,3 +150,27 @@ def test_unit_counts_match_brute_force(spark):
     kept = drop_all_duplicates(visits, ["patient", "day"])
     assert sorted(r.rec for r in kept.collect()) == ["r3", "r6"]
     assert kept.columns == visits.columns
+
+
+def test_quantiles_of_counts_match_numpy(spark):
+    import math
+
+    import numpy as np
+
+    from wardlight.operators.summaries import quantiles_of_counts
+
+    # Made-up value counts: ties, one value only, NULL values, zero counts, an empty group.
+    counts = [("a", 1.0, 3), ("a", 2.5, 1), ("a", 7.0, 2), ("a", None, 4), ("a", 9.0, 0),
+              ("b", 4.0, 5), ("c", None, 0), ("d", -2.0, 1), ("d", 10.0, 1)]
+    df = spark.createDataFrame(counts, "g string, v double, f long")
+    got = {r.g: r for r in quantiles_of_counts(df, ["g"], "v", "f", [0.25, 0.5, 0.75],
+                                               ["q1", "q2", "q3"]).collect()}
+    for g in "abcd":
+        values = [v for k, v, f in counts if k == g and v is not None for _ in range(f)]
+        assert got[g].n == len(values)
+        for name, p in zip(["q1", "q2", "q3"], [25, 50, 75]):
+            if not values:
+                assert getattr(got[g], name) is None
+            else:
+                assert math.isclose(getattr(got[g], name), np.percentile(values, p),
+                                    rel_tol=1e-12, abs_tol=1e-12)
