@@ -21,7 +21,8 @@ from wardlight.operators.summaries import (
     histogram,
     melt,
     observed_levels,
-    quartile_summary,
+    QUARTILES,
+    quantiles_of_counts,
     top_k_per_group,
     UNIT_GRAIN,
     unit_counts,
@@ -152,12 +153,18 @@ def numeric_quartiles_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def review_delay_by_severity(analysis: DataFrame) -> DataFrame:
-    rows = analysis.where(c("severity4").isNotNull())
-    units = with_units(rows, ALL_AND_COUNTRIES).withColumnRenamed("severity4", "severity")
-    q = materialize(quartile_summary(units, ["unit", "severity"],
-                                     {"review_hours": c("review_min") / 60.0}))
+    # Hours are counted per hospital, severity and value, and only those
+    # counts are repeated for the countries and the whole audit.
+    fine = analysis.where(c("severity4").isNotNull()).groupBy(
+        *UNIT_GRAIN, c("severity4").alias("severity"),
+        (c("review_min") / 60.0).cast("double").alias("value"),
+    ).agg(F.count(F.lit(1)).alias("freq"))
+    rolled = with_units(fine, ALL_AND_COUNTRIES).groupBy("unit", "severity", "value").agg(
+        F.sum("freq").alias("freq"))
+    q = materialize(quantiles_of_counts(rolled, ["unit", "severity"], "value", "freq",
+                                        QUARTILES, ["q1", "median", "q3"]))
     return fill_declared(
-        q.drop("measure"), q, ["unit"], ["severity"], [(s,) for s in SEVERITY_LEVELS]
+        q, q, ["unit"], ["severity"], [(s,) for s in SEVERITY_LEVELS]
     ).select("unit", "severity", "n", "q1", "median", "q3")
 
 
