@@ -75,6 +75,17 @@ def test_funnel_adds_up(spark):
         (1, 2, 3), (2, 1, 2), (3, 0, 2), (4, 1, 1)]
 
 
+def test_funnel_counts_repeated_keys_in_one_pass(spark):
+    # Survivors p1/1 and a NULL-day pair repeat; p1/1 on a failed row does not count.
+    df = spark.createDataFrame(
+        [(None, "p1", 1), (None, "p1", 1), (None, "p2", 1), (1, "p1", 1), (2, "p3", 2),
+         (None, "p4", None), (None, "p4", None), (None, "p5", 3)],
+        "rule int, patient string, day int")
+    out = exclusion_funnel(df, "rule", [1, 2, 3], 4, final_keys=["patient", "day"])
+    assert [(r.rule, r.removed, r.remaining) for r in out.orderBy("rule").collect()] == [
+        (1, 1, 7), (2, 1, 6), (3, 0, 6), (4, 4, 2)]
+
+
 def test_linkage_checks(spark):
     df = spark.createDataFrame([("H1", "T1", "T1"), ("H2", "T9", "T2"), ("H2", "", "T2"),
                                 ("H3", "T3", None)], "h string, e string, t string")

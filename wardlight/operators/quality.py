@@ -138,21 +138,43 @@ def exclusion_funnel(
     rule_numbers: Sequence[int],
     final_rule: int | None = None,
     final_removed: DataFrame | None = None,
+    final_keys: Sequence[str] | None = None,
 ) -> DataFrame:
     """Rows removed by each rule from the survivors of the earlier rules.
 
     ``flagged`` holds one row per input row with the number of the first rule
     it fails in ``rule_column`` (NULL if none).  ``final_removed`` optionally
     gives a one-row, one-column count removed by a last rule applied to the
-    survivors (e.g. de-duplication).  Returns ``(rule, removed, remaining)``
+    survivors (e.g. de-duplication).  Alternatively ``final_keys`` names the
+    columns of a last rule that removes every survivor whose keys repeat;
+    it is counted in the same aggregation as the other rules, so
+    ``flagged`` is computed once.  Returns ``(rule, removed, remaining)``
     for every rule, zero-filled.
     """
     spark = flagged.sparkSession
-    counts = flagged.groupBy(F.coalesce(F.col(rule_column), F.lit(0)).alias("rule")).agg(
-        F.count(F.lit(1)).alias("removed")
-    )
+    rule = F.coalesce(F.col(rule_column), F.lit(0)).alias("rule")
+    if final_rule is not None and final_keys:
+        # Survivors are counted per key, removed rows once per rule (their
+        # keys are blanked); partial counts combine before the shuffle.
+        survivor = F.col(rule_column).isNull()
+        per_key = flagged.groupBy(
+            rule, *[F.when(survivor, F.col(k)).alias(f"_key{i}") for i, k in enumerate(final_keys)]
+        ).agg(F.count(F.lit(1)).alias("_rows"))
+        per_rule = per_key.groupBy("rule").agg(
+            F.sum("_rows").alias("removed"),
+            F.sum(F.when((F.col("rule") == 0) & (F.col("_rows") > 1), F.col("_rows")))
+            .alias("_final"))
+        counts = per_rule.select(F.inline(F.array(
+            F.struct(F.col("rule").cast("int").alias("rule"), F.col("removed")),
+            F.struct(F.when(F.col("rule") == 0, F.lit(final_rule)).alias("rule"),
+                     F.coalesce(F.col("_final"), F.lit(0)).cast("long").alias("removed")),
+        ))).where(F.col("rule").isNotNull())
+    else:
+        counts = flagged.groupBy(rule).agg(F.count(F.lit(1)).alias("removed"))
     numbers = [0] + list(rule_numbers)
-    if final_rule is not None and final_removed is not None:
+    if final_rule is not None and final_keys:
+        numbers.append(final_rule)
+    elif final_rule is not None and final_removed is not None:
         counts = counts.unionByName(
             final_removed.select(
                 F.lit(final_rule).alias("rule"),

@@ -23,7 +23,6 @@ from wardlight.functions.temporal import (
 from wardlight.operators.quality import (
     count_checks,
     drop_all_duplicates,
-    duplicated_keys,
     event_order_check,
     exclusion_funnel,
     first_failed_rule,
@@ -175,12 +174,10 @@ def clean_cohort_query(spark: SparkSession, source_dir: str) -> DataFrame:
 def exclusion_funnel_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows each exclusion rule removes from the survivors of the earlier rules."""
     flagged = flag_rules(read_table(spark, source_dir, "admissions"))
-    survivors = _typed_dates(flagged.where(F.col("failed_rule").isNull()))
-    repeated = duplicated_keys(survivors, VISIT_KEYS).agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("removed")
-    )
     numbers = [n for n, _, cond in exclusion_rules() if cond is not None]
-    return exclusion_funnel(flagged, "failed_rule", numbers, DEDUP_RULE, repeated)
+    # The visit key uses the parsed arrival date, as the cohort does.
+    keys = ["patient_id", "arrival_day"]
+    return exclusion_funnel(flagged, "failed_rule", numbers, DEDUP_RULE, final_keys=keys)
 
 
 def repeated_visit_keys_query(spark: SparkSession, source_dir: str) -> DataFrame:
