@@ -226,14 +226,10 @@ def unit_quartiles(
     Returns ``(unit_level, unit, key_col, n, q1, median, q3)``.
     """
     long = melt(df, UNIT_GRAIN, measures, "_key", "value", cast="double")
-    fine = long.where(F.col("value").isNotNull()).groupBy(*UNIT_GRAIN, "_key", "value").agg(
-        F.count(F.lit(1)).alias("freq"))
-    # Every unit reports every measure, even with no values at all.
-    present = long.select(*UNIT_GRAIN, "_key").distinct().withColumn("value", F.lit(None)
-                                                                       .cast("double")) \
-        .withColumn("freq", F.lit(0).cast("long"))
-    units = with_units(fine.unionByName(present), levels).withColumnRenamed("level",
-                                                                            "unit_level")
+    # Missing values are counted too (and ignored by the quantiles), so every
+    # unit reports every measure, even with no values at all.
+    fine = long.groupBy(*UNIT_GRAIN, "_key", "value").agg(F.count(F.lit(1)).alias("freq"))
+    units = with_units(fine, levels).withColumnRenamed("level", "unit_level")
     groups = ["unit_level", "unit", key_col]
     rolled = units.groupBy("unit_level", "unit", F.col("_key").alias(key_col), "value").agg(
         F.sum("freq").alias("freq"))
