@@ -135,9 +135,21 @@ def trust_mismatches_query(spark: SparkSession, source_dir: str) -> DataFrame:
              F.col("trust_code").alias("lookup_trust_code"), "n")
 
 
+def _stored_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The enriched admissions as kept in the stored analysis table.
+
+    The analysis table holds exactly the enriched rows (derived measures only
+    add columns), so reading it avoids repeating the lookup joins and the
+    area ranking.
+    """
+    from wardlight.plans.measures import analysis_from_source
+
+    return analysis_from_source(spark, source_dir)
+
+
 def area_match_by_country_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Admissions with and without a quintile from each index, per hospital country."""
-    enriched = enriched_from_source(spark, source_dir)
+    enriched = _stored_enrichment(spark, source_dir)
     aggs = []
     for country, column in QUINTILE_COLUMNS.items():
         aggs += [F.count(column).alias(f"m_{country}"),
@@ -152,7 +164,7 @@ def cohort_counts_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cohort admissions for the whole audit, each country and each hospital."""
     from wardlight.operators.summaries import unit_counts
 
-    enriched = enriched_from_source(spark, source_dir)
+    enriched = _stored_enrichment(spark, source_dir)
     return unit_counts(enriched, ("all", "country", "hospital"), [], country_nulls=True)
 
 
