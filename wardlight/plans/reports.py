@@ -43,7 +43,7 @@ from wardlight.plans.summaries import (
     severity_review_crosstab,
     weekday_bundle_crosstab,
 )
-from wardlight.session import materialize
+from wardlight.session import build_concurrently, materialize
 from wardlight.sources.readers import read_table
 from wardlight.sources.sinks import table_path, write_report
 from wardlight.sources.store import stored_table
@@ -172,12 +172,14 @@ def report_measures_long(analysis: DataFrame, national: bool = True,
                          hospitals: bool = True) -> DataFrame:
     """Every report measure for every unit, in one long table."""
     levels = tuple((["all", "country"] if national else []) + (["hospital"] if hospitals else []))
-    parts = [_frequency_long(analysis, levels), _quartile_long(analysis, levels)]
-    grids = _grid_long(analysis).where(c("unit_level").isin(list(levels)))
-    parts.append(grids)
+    builders = [
+        lambda: _frequency_long(analysis, levels),
+        lambda: _quartile_long(analysis, levels),
+        lambda: _grid_long(analysis).where(c("unit_level").isin(list(levels))),
+    ]
     if national:
-        parts += [_hospital_size_long(analysis), _national_long(analysis)]
-    return stack_frames(parts).select(*LONG_SCHEMA_COLUMNS)
+        builders += [lambda: _hospital_size_long(analysis), lambda: _national_long(analysis)]
+    return stack_frames(build_concurrently(builders)).select(*LONG_SCHEMA_COLUMNS)
 
 
 def measures_long_from_source(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -46,3 +46,19 @@ def materialize(df: DataFrame) -> DataFrame:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A fresh folder under the shared root for one run's intermediate tables."""
     return posixpath.join(_shared_root(spark), "wardlight", *parts, uuid.uuid4().hex)
+
+
+def build_concurrently(builders):
+    """Call independent plan builders on separate threads; results in order.
+
+    Builders that checkpoint small tables run Spark jobs while they build;
+    submitting them from several threads lets those jobs share the cluster
+    side by side instead of waiting for one another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    builders = list(builders)
+    if len(builders) < 2:
+        return [b() for b in builders]
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        return list(pool.map(lambda build: build(), builders))
