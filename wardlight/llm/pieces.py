@@ -86,9 +86,15 @@ class Segmenter:
         """Parts of ``text`` that can be encoded one by one, after a space put before it.
 
         A mark for spaces that the text itself holds must not come back as a space:
-        it becomes two NULs here, and then its bytes.
+        it becomes an empty part, which stands for the bytes of the mark.
         """
-        return self.cut(SPACE + text.replace(SPACE, "\0\0").replace(" ", SPACE)) if text else []
+        if not text:
+            return []
+        first, *others = text.split(SPACE)
+        found = self.cut(SPACE + first.replace(" ", SPACE))
+        for other in others:
+            found += ["", *self.cut(other.replace(" ", SPACE))]
+        return found
 
     def _relaxed(self, segment: str):
         """For each end: best score, and length and id of the last piece on the best path."""
@@ -118,12 +124,8 @@ class Segmenter:
         return [self.byte_ids[b] for b in character.encode()] if self.has_bytes else [self.unknown_id]
 
     def encode(self, segment: str) -> list[int]:
-        if "\0\0" in segment:
-            parts = segment.split("\0\0")
-            found = self.encode(parts[0]) if parts[0] else []
-            for part in parts[1:]:
-                found += self._spelt(SPACE) + (self.encode(part) if part else [])
-            return found
+        if not segment:
+            return self._spelt(SPACE)
         _, length, number = self._relaxed(segment)
         found, end = [], len(segment)
         while end:

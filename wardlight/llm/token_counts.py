@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from .blocks import text_blocks
-from .pieces import CACHED_SEGMENTS, Segmenter, Vocabulary, load_vocabulary
+from .pieces import CACHED_SEGMENTS, SPACE, Segmenter, Vocabulary, load_vocabulary
 
 
 class _Counted(dict):
@@ -32,10 +32,8 @@ def count_pieces(segmenter: Segmenter, segment: str) -> int:
     that end at a character come longest first and replace only a lower score, as
     in encoding; a character without a piece counts its UTF-8 bytes.
     """
-    if "\0\0" in segment:
-        parts = segment.split("\0\0")
-        spelt = 3 if segmenter.has_bytes else 1
-        return sum(count_pieces(segmenter, part) for part in parts if part) + spelt * (len(parts) - 1)
+    if not segment:
+        return len(SPACE.encode()) if segmenter.has_bytes else 1
     n, singles, unknown = len(segment), segmenter.singles, segmenter.unknown
     best, count = [0.0] + [-np.inf] * n, [0] * (n + 1)
     done = 0
