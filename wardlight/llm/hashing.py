@@ -55,6 +55,24 @@ def word_table() -> np.ndarray:
     return table
 
 
+def plain_words(table: np.ndarray, data: np.ndarray, offsets: np.ndarray):
+    """All words of a block of texts as one byte array, with single spaces between them.
+
+    Every text begins with a space and ends with a line break, and the places of the
+    line breaks are returned too.
+    """
+    texts = len(offsets) - 1
+    lowered = table[data]
+    lowered[lowered == 0] = 32
+    padded = np.full(len(data) + 3 * texts, 32, np.uint8)
+    padded[np.arange(len(data)) + np.repeat(3 * np.arange(texts) + 1, np.diff(offsets))] = lowered
+    padded[offsets[1:] + 3 * np.arange(texts) + 2] = 10
+    kept = np.ones(len(padded), bool)
+    kept[1:] = (padded[1:] != 32) | (padded[:-1] != 32)
+    plain = padded[kept]
+    return plain, np.flatnonzero(plain == 10)
+
+
 def word_hashes(hasher: StretchHash, table: np.ndarray, data: np.ndarray, offsets: np.ndarray):
     """Hashes of all words of a block of texts, and the first word of every text."""
     lowered = table[data]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .blocks import text_blocks
+from .hashing import plain_words, word_table
 
 # Phrases whose places are counted, and the label of each.
 BASE_PHRASES = {
@@ -127,15 +128,6 @@ def _automaton():
     return machine
 
 
-def _word_bytes() -> np.ndarray:
-    """For every byte, itself in lower case if words hold it, else a space."""
-    table = np.full(256, 32, np.uint8)
-    table[48:58] = np.arange(48, 58)
-    table[97:123] = table[65:91] = np.arange(97, 123)
-    table[128:] = np.arange(128, 256)
-    return table
-
-
 RESULT = (
     "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
 )
@@ -153,19 +145,11 @@ def scan_licences(documents: DataFrame, text: str = "text", id_column: str = "do
     """
 
     def scan(batches):
-        machine, table = _automaton(), _word_bytes()
+        machine, table = _automaton(), word_table()
         for batch in batches:
             for rows, data, offsets in text_blocks(batch, text):
                 n = rows.num_rows
-                # Every text ends in a line break and a space, which no phrase crosses.
-                padded = np.full(len(data) + 3 * n, 32, np.uint8)
-                shift = np.repeat(3 * np.arange(n) + 1, np.diff(offsets))
-                padded[np.arange(len(data)) + shift] = table[data]
-                padded[offsets[1:] + 3 * np.arange(n) + 2] = 10
-                kept = np.ones(len(padded), bool)
-                kept[1:] = (padded[1:] != 32) | (padded[:-1] != 32)
-                clean = padded[kept]
-                text_ends = np.flatnonzero(clean == 10)
+                clean, text_ends = plain_words(table, data, offsets)
                 begins = np.concatenate([[False], (clean[1:] > 32) & (clean[:-1] <= 32)]) if len(clean) else clean > 32
                 before = np.cumsum(begins)
                 words_to = before[text_ends]
