@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -115,8 +116,21 @@ def _sorted_repeats(pieces: DataFrame, length: int) -> DataFrame:
         return _merged([ids[k] for k in owner[later]], start[later], length, rows.schema.field("id").type)
 
     def scan(batches):
-        waiting, size = [], 0
+        waiting, size, previous = [], 0, None
         for batch in batches:
+            single = pc.is_null(batch.column("piece"))
+            strings, batch = batch.filter(single), batch.filter(pc.invert(single))
+            if strings.num_rows:
+                # Equal strings follow each other, the earliest first.
+                rows = strings if previous is None else pa.concat_batches([previous, strings])
+                one, two = rows.column("bucket").to_numpy(), rows.column("whole").to_numpy()
+                ids, start = rows.column("id").to_pylist(), rows.column("start").to_numpy()
+                heads = np.ones(len(one), bool)
+                heads[1:] = (one[1:] != one[:-1]) | (two[1:] != two[:-1])
+                head = np.maximum.accumulate(np.where(heads, np.arange(len(one)), 0))
+                later = [k for k in np.flatnonzero(~heads) if (ids[k], start[k]) != (ids[head[k]], start[head[k]])]
+                yield _merged([ids[k] for k in later], start[later], length, rows.schema.field("id").type)
+                previous = rows.slice(int(head[-1]), 1)
             if batch.num_rows:
                 waiting.append(batch)
                 size += batch.nbytes
@@ -131,22 +145,24 @@ def _sorted_repeats(pieces: DataFrame, length: int) -> DataFrame:
         if waiting:
             yield repeats(pa.Table.from_batches(waiting).combine_chunks())
 
-    return pieces.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(scan, f"id {kind}, start long, stop long")
+    order = ["bucket", "whole", "id", "start"]
+    return pieces.repartition("bucket").sortWithinPartitions(*order).mapInArrow(scan, f"id {kind}, start long, stop long")
 
 
 def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """Spans of bytes covered by strings of ``length`` bytes that also start earlier.
 
-    ``documents`` has ``id`` and ``text``.  Earlier means in a document with a smaller id,
+    ``documents`` has ``id`` and ``text``, and perhaps other columns.  Earlier means in a document with a smaller id,
     or before in the same one.  Returns ``id`` and its ``spans``, which may overlap, for
-    documents that have any.
+    documents that have any.  Ids are never null.
 
     Strings are dealt to suffix buckets.  Runs of neighbouring strings that were seen as
     a whole before are repeats; only buckets that hold several different runs, or one that
     may repeat itself, need their text, and are sorted one after the other.  A bucket with very many different runs is
     not sorted in one task: hashes of its single strings are spread and compared instead.
     """
-    runs = _all_runs(documents, length)
+    # One shuffle serves both windows below.
+    runs = _all_runs(documents.select("id", "text"), length).repartition("bucket")
     place = F.struct("id", "start")
     of_whole, of_bucket = Window.partitionBy("bucket", "whole", "n"), Window.partitionBy("bucket")
     seen = (
@@ -191,15 +207,7 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     kind = documents.schema["id"].dataType.simpleString()
     wanted = marked.select("id", F.filter("runs", lambda r: ~r["later"]).alias("runs")).where(F.size("runs") > 0)
     fetched = documents.join(wanted, "id").mapInArrow(fetch, f"id {kind}, bucket long, whole long, start long, n int, piece binary")
-    fetched = materialize(fetched)
-    sorted_ = _sorted_repeats(fetched.where("piece is not null"), length)
-    spread = (
-        fetched.where("piece is null")
-        .withColumn("first", F.min(place).over(Window.partitionBy("bucket", "whole")))
-        .where(place > F.col("first"))
-        .select("id", "start", (F.col("start") + length).alias("stop"))
-    )
-    spans = whole.union(sorted_).union(spread)
+    spans = whole.union(_sorted_repeats(fetched, length))
     return spans.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
@@ -218,27 +226,27 @@ def _uncovered(batch: pa.RecordBatch) -> Iterator[tuple]:
 def remove_repeats(documents: DataFrame, text: str = "text", id_column: str = "doc_id", length: int = LENGTH) -> DataFrame:
     """The documents, with repeated strings cut out of their texts.
 
-    A character that loses some of its bytes is dropped whole.  Null texts stay null.
-    Rows with a null id, or with an id that another row has too, are compared as what
-    they are: rows without an id never change, and rows with one id as one place.
+    A character that loses some of its bytes is dropped whole.  Null texts stay null,
+    rows without an id stay as they are, and rows that share an id are compared with
+    others as one document, never with each other.
     """
-    keyed = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text")).where("id is not null")
-    spans = repeated_spans(keyed, length).select(F.col("id").alias("_id"), "spans")
-    joined = documents.join(spans, F.col(id_column) == F.col("_id"), "left")
-    columns = documents.columns
+    # Both uses of the texts in the plan ask for the same columns, so they share a shuffle.
+    rest = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != text])
+    keyed = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"), rest.alias("rest"))
+    known = keyed.where("id is not null")
+    joined = known.join(repeated_spans(known, length), "id", "left")
 
     def cut(batches):
         for batch in batches:
-            named = batch.rename_columns([*columns[: columns.index(text)], "text", *columns[columns.index(text) + 1 :], "spans"])
-            for rows, data, offsets, covered in _uncovered(named):
+            for rows, data, offsets, covered in _uncovered(batch):
                 texts = rows.column("text").to_pylist()
                 for i in np.unique(np.searchsorted(offsets, np.flatnonzero(covered), "right") - 1):
                     a, b = offsets[i], offsets[i + 1]
                     texts[i] = data[a:b][~covered[a:b]].tobytes().decode("utf-8", "ignore")
-                arrays = [pa.array(texts, pa.string()) if c == text else rows.column(k) for k, c in enumerate(columns)]
-                yield pa.RecordBatch.from_arrays(arrays, names=columns)
+                yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), rows.column("rest")], names=["text", "rest"])
 
-    return joined.select(*[documents[f"`{c}`"] for c in columns], "spans").mapInArrow(cut, documents.schema)
+    kept = joined.mapInArrow(cut, known.select("text", "rest").schema).union(keyed.where("id is null").select("text", "rest"))
+    return kept.select(*[F.col("text").alias(c) if c == text else F.col(f"rest.`{c}`") for c in documents.columns])
 
 
 def repeated_text_query(spark: SparkSession, source_dir: str) -> DataFrame:
