@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from ..session import materialize
 
 SHARD = 4096  # vectors in a graph
-LINKS = 16  # neighbours kept while building
-DEGREE = 32  # links followed in a search, both directions together
+LINKS = 24  # neighbours kept while building
+DEGREE = 48  # links followed in a search, both directions together
 PLANES = 1  # random planes that cut a shard into cells for the first links
-OFFERS = 4  # better neighbours that a meeting of two lists may offer to each member
+OFFERS = 6  # better neighbours that a meeting of two lists may offer to each member
 ROUNDS = 2
-BEAM = 96
+BEAM = 192
 QUERY_BLOCK = 8192
 TAKE = 20
 
