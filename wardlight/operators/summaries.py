@@ -58,6 +58,33 @@ def melt(df: DataFrame, keep: Sequence[str], values: dict[str, Column],
     return df.select(*keep, F.inline(F.array(*entries)))
 
 
+def report_units(df: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Every report unit of the table, as distinct (``level``, ``unit``).
+
+    Taken from all rows, so that a unit keeps its cells in a report even where
+    none of its rows qualify.
+    """
+    units = with_units(df.select("hospital_code", "country").distinct(), levels)
+    return materialize(units.select("level", "unit").distinct())
+
+
+def _zero_filled(counts: DataFrame, grid: DataFrame, value_cols: Sequence[str]) -> DataFrame:
+    """``counts`` with a row for every cell of ``grid`` and for no other cell.
+
+    Zero rows are stacked on the counts and grouped with them, because grouping
+    matches NULL units with each other and a join doesn't.
+    """
+    cell = grid.columns
+    rest = [c for c in counts.columns if c not in cell]
+    kinds = dict(counts.dtypes)
+    zeros = [F.lit(0 if c in value_cols else None).cast(kinds[c]).alias(c) for c in rest]
+    stacked = grid.select(*cell, *zeros, F.lit(True).alias("_wanted")).unionByName(
+        counts.select(*cell, *rest, F.lit(False).alias("_wanted")))
+    full = stacked.groupBy(*cell).agg(*[F.max(c).alias(c) for c in rest],
+                                      F.bool_or("_wanted").alias("_wanted"))
+    return full.where("_wanted").drop("_wanted")
+
+
 def complete_levels(
     counts: DataFrame,
     group_cols: Sequence[str],
@@ -76,10 +103,8 @@ def complete_levels(
     """
     keys = [key_cols] if isinstance(key_cols, str) else list(key_cols)
     groups = counts.select(*group_cols, *keys).distinct()
-    grid = groups.join(F.broadcast(levels), keys)
-    present = counts.where(F.col(level_cols[0]).isNotNull())
-    joined = grid.join(present, [*group_cols, *keys, *level_cols], "left")
-    return joined.fillna(0, subset=list(value_cols))
+    grid = groups.join(levels, keys).select(*group_cols, *keys, *level_cols)
+    return _zero_filled(counts, grid, value_cols)
 
 
 def fill_declared(
@@ -93,16 +118,14 @@ def fill_declared(
     """Zero-fill ``counts`` over a declared grid of cells for every group.
 
     Each group row of ``groups`` is expanded by the literal list of ``cells``
-    (values of ``level_names``), so no join with the grid is needed; the
-    counts are then attached with an equi-join.
+    (values of ``level_names``), so no join is needed.
     """
     structs = [
         F.struct(*[F.lit(v).alias(name) for v, name in zip(cell, level_names)])
         for cell in cells
     ]
     grid = groups.select(*group_cols).distinct().select(*group_cols, F.inline(F.array(*structs)))
-    joined = grid.join(counts, [*group_cols, *level_names], "left")
-    return joined.fillna(0, subset=list(value_cols))
+    return _zero_filled(counts, grid, value_cols)
 
 
 def observed_levels(counts: DataFrame, key_cols, level_cols) -> DataFrame:

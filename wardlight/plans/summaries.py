@@ -15,16 +15,15 @@ from wardlight.functions.numeric import rounded_percent
 from wardlight.functions.temporal import WEEKDAYS
 from wardlight.session import materialize
 from wardlight.operators.summaries import (
-    complete_levels,
     crosstab_margins,
     fill_declared,
     histogram,
     melt,
-    observed_levels,
     QUARTILES,
     quantiles_of_counts,
     top_k_per_group,
     UNIT_GRAIN,
+    report_units,
     unit_counts,
     unit_frequencies,
     unit_quartiles,
@@ -164,7 +163,8 @@ def review_delay_by_severity(analysis: DataFrame) -> DataFrame:
     q = materialize(quantiles_of_counts(rolled, ["unit", "severity"], "value", "freq",
                                         QUARTILES, ["q1", "median", "q3"]))
     return fill_declared(
-        q, q, ["unit"], ["severity"], [(s,) for s in SEVERITY_LEVELS]
+        q, report_units(analysis, ALL_AND_COUNTRIES), ["unit"], ["severity"],
+        [(s,) for s in SEVERITY_LEVELS]
     ).select("unit", "severity", "n", "q1", "median", "q3")
 
 
@@ -179,7 +179,8 @@ GRID_CELLS = [(d, s) for d in WEEKDAYS for s in SLOTS]
 def arrival_grid(analysis: DataFrame) -> DataFrame:
     counts = unit_counts(analysis.where(c("arrival_slot").isNotNull()), ALL_LEVELS,
                          [c("arrival_weekday").alias("weekday"), c("arrival_slot").alias("slot")])
-    full = fill_declared(counts, counts, ["level", "unit"], ["weekday", "slot"], GRID_CELLS)
+    full = fill_declared(counts, report_units(analysis, ALL_LEVELS), ["level", "unit"],
+                         ["weekday", "slot"], GRID_CELLS)
     day_total = F.sum("n").over(Window.partitionBy("level", "unit", "weekday"))
     return full.withColumn("weekday_total", day_total.cast("long")).select(
         "level", "unit", "weekday", "slot", F.col("n").cast("long").alias("n"),
@@ -200,8 +201,9 @@ def event_rate_grid(analysis: DataFrame) -> DataFrame:
     counts = unit_counts(long, ALL_LEVELS, ["measure", c("arrival_weekday").alias("weekday"),
                                             c("arrival_slot").alias("slot")],
                          {"qualifying": c("ok")}).withColumnRenamed("n", "arrivals")
-    full = fill_declared(counts, counts, ["measure", "level", "unit"], ["weekday", "slot"],
-                         GRID_CELLS, ["arrivals", "qualifying"])
+    cells = [(m, *cell) for m in measures for cell in GRID_CELLS]
+    full = fill_declared(counts, report_units(analysis, ALL_LEVELS), ["level", "unit"],
+                         ["measure", "weekday", "slot"], cells, ["arrivals", "qualifying"])
     day = F.sum("qualifying").over(Window.partitionBy("measure", "level", "unit", "weekday"))
     return full.select(
         "measure", "level", "unit", "weekday", "slot",
@@ -220,7 +222,8 @@ def weekday_bundle_crosstab(analysis: DataFrame) -> DataFrame:
     rows = analysis.where(c("discharge_weekday").isNotNull() & c("bundle").isin(BUNDLE_LEVELS))
     counts = unit_counts(rows, ALL_LEVELS, [c("discharge_weekday").alias("weekday"), "bundle"])
     cells = [(d, b) for d in WEEKDAYS for b in BUNDLE_LEVELS]
-    full = fill_declared(counts, counts, ["level", "unit"], ["weekday", "bundle"], cells)
+    full = fill_declared(counts, report_units(analysis, ALL_LEVELS), ["level", "unit"],
+                         ["weekday", "bundle"], cells)
     day = F.sum("n").over(Window.partitionBy("level", "unit", "weekday"))
     return full.select("level", "unit", "weekday", "bundle", c("n").cast("long").alias("n"),
                        rounded_percent(c("n"), day).alias("percent"))
@@ -241,7 +244,8 @@ def severity_review_crosstab(analysis: DataFrame) -> DataFrame:
     counts = unit_counts(rows, ALL_AND_COUNTRIES,
                          [c("severity4").alias("severity"), "review"]).drop("level")
     cells = [(s, r) for s in SEVERITY_LEVELS for r in ["Yes", "No"]]
-    full = fill_declared(counts, counts, ["unit"], ["severity", "review"], cells)
+    full = fill_declared(counts, report_units(analysis, ALL_AND_COUNTRIES), ["unit"],
+                         ["severity", "review"], cells)
     table = _with_margins(full.select("unit", "severity", "review", "n"), ["unit"],
                           "severity", "review")
     column_total = F.sum(F.when(c("severity") == "Total", c("n"))).over(
@@ -255,6 +259,15 @@ def severity_review_crosstab_query(spark: SparkSession, source_dir: str) -> Data
     return severity_review_crosstab(analysis_from_source(spark, source_dir))
 
 
+OUTCOME_LEVELS = {"long_stay": ["true", "false"], "life_status": ["Alive", "Died as inpatient"]}
+EXPOSURE_LEVELS = {
+    "pef_status": ["Yes", "Not recorded", "Patient too unwell"],
+    "steroids_4h": ["true", "false"],
+    "agonist_4h": ["true", "false"],
+    "review": ["Yes", "No"],
+}
+
+
 def outcome_exposure_levels():
     outcomes = {
         "long_stay": c("long_stay").cast("string"),
@@ -282,8 +295,12 @@ def outcome_by_care(analysis: DataFrame) -> DataFrame:
         c("outcome_level").isNotNull() & c("exposure_level").isNotNull())
     counts = unit_counts(long, ALL_AND_COUNTRIES, ["outcome", "outcome_level", "exposure",
                                                    "exposure_level"]).drop("level")
-    keys, lv = ["outcome", "exposure"], ["outcome_level", "exposure_level"]
-    full = complete_levels(counts, ["unit"], keys, lv, observed_levels(counts, keys, lv))
+    cell = ["outcome", "outcome_level", "exposure", "exposure_level"]
+    cells = [(o, ol, e, el) for o, ols in OUTCOME_LEVELS.items() for ol in ols
+             for e, els in EXPOSURE_LEVELS.items() for el in els]
+    full = fill_declared(counts, report_units(analysis, ALL_AND_COUNTRIES), ["unit"], cell, cells)
+    # A pair of levels that occurs nowhere in the audit has no row.
+    full = full.withColumn("_seen", F.max("n").over(Window.partitionBy(*cell))).where("_seen > 0")
     level_total = F.sum("n").over(Window.partitionBy("unit", "outcome", "exposure",
                                                      "exposure_level"))
     return full.select("unit", "outcome", "outcome_level", "exposure", "exposure_level",
@@ -309,18 +326,16 @@ def discharge_variables():
 
 
 def discharge_by_review(analysis: DataFrame) -> DataFrame:
-    spark = analysis.sparkSession
     rows = analysis.where(c("review").isin("Yes", "No"))
     variables = discharge_variables()
     long = melt(rows, [*UNIT_GRAIN, "review"], {k: v for k, (v, _) in variables.items()},
                 "variable", "_lvl")
     counts = unit_counts(long, ALL_AND_COUNTRIES, ["variable", "_lvl", "review"]).select(
         "unit", "variable", c("_lvl").alias("level"), "review", "n")
-    levels = spark.createDataFrame(
-        [(k, lv, r) for k, (_, lvs) in variables.items() for lv in lvs for r in ("Yes", "No")],
-        "variable string, level string, review string")
-    full = complete_levels(counts.where(c("level").isNotNull()), ["unit"], ["variable"],
-                           ["level", "review"], levels)
+    cells = [(k, lv, r) for k, (_, lvs) in variables.items() for lv in lvs for r in ("Yes", "No")]
+    full = fill_declared(counts.where(c("level").isNotNull()),
+                         report_units(analysis, ALL_AND_COUNTRIES), ["unit"],
+                         ["variable", "level", "review"], cells)
     total = F.sum("n").over(Window.partitionBy("unit", "variable", "review"))
     return full.select("unit", "variable", "level", "review", c("n").cast("long").alias("n"),
                        rounded_percent(c("n"), total).alias("percent"))
@@ -367,7 +382,8 @@ def deprivation_frequencies(analysis: DataFrame) -> DataFrame:
                 "quintile", cast="int")
     counts = unit_counts(long, ALL_LEVELS, ["index", "quintile"])
     cells = [(i, q) for i in QUINTILE_INDICES for q in range(1, 6)]
-    full = fill_declared(counts.where(c("quintile").isNotNull()), counts, ["level", "unit"],
+    full = fill_declared(counts.where(c("quintile").isNotNull()),
+                         report_units(analysis, ALL_LEVELS), ["level", "unit"],
                          ["index", "quintile"], cells)
     den = F.sum("n").over(Window.partitionBy("level", "unit", "index"))
     return full.select("level", "unit", "index", "quintile", c("n").cast("long").alias("n"),

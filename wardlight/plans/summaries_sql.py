@@ -50,7 +50,7 @@ unit_cols AS (SELECT DISTINCT unit, "column" FROM long),
 grid AS (SELECT u.unit, u."column", l.level FROM unit_cols u JOIN levels l USING ("column")),
 filled AS (
   SELECT g.unit, g."column", g.level, coalesce(c.n, 0) AS n FROM grid g
-  LEFT JOIN counts c USING (unit, "column", level)
+  LEFT JOIN counts c ON g.unit IS NOT DISTINCT FROM c.unit AND g."column" IS NOT DISTINCT FROM c."column" AND g.level IS NOT DISTINCT FROM c.level
 )
 SELECT unit, "column", level, n, sum(n) OVER (PARTITION BY unit, "column") AS denominator,
   {pct('n', 'sum(n) OVER (PARTITION BY unit, "column")')} AS percent
@@ -92,7 +92,7 @@ levels AS (SELECT * FROM (VALUES {_ELIG_LEVELS}) t(measure, level)),
 grid AS (SELECT DISTINCT u.unit, l.measure, l.level FROM (SELECT DISTINCT unit FROM u2) u,
          levels l),
 filled AS (SELECT g.*, coalesce(c.n, 0) AS n FROM grid g
-           LEFT JOIN counts c USING (unit, measure, level))
+           LEFT JOIN counts c ON g.unit IS NOT DISTINCT FROM c.unit AND g.measure IS NOT DISTINCT FROM c.measure AND g.level IS NOT DISTINCT FROM c.level)
 SELECT unit, measure, level, n, sum(n) OVER (PARTITION BY unit, measure) AS denominator,
   {pct('n', 'sum(n) OVER (PARTITION BY unit, measure)')} AS percent
 FROM filled
@@ -123,22 +123,23 @@ REVIEW_DELAY_BY_SEVERITY_SQL = f"""
 WITH {ANALYSIS_CTES}, {_UNITS2},
 rows AS (SELECT unit, severity4 AS severity, review_min / 60.0 AS h FROM u2
          WHERE severity4 IS NOT NULL),
-grid AS (SELECT DISTINCT r.unit, s.severity FROM rows r,
+grid AS (SELECT DISTINCT r.unit, s.severity FROM u2 r,
          (VALUES ('Moderate'), ('Severe'), ('LT')) s(severity))
 SELECT g.unit, g.severity, count(r.h) AS n, quantile_cont(r.h, 0.25) AS q1,
   quantile_cont(r.h, 0.5) AS median, quantile_cont(r.h, 0.75) AS q3
-FROM grid g LEFT JOIN rows r USING (unit, severity) GROUP BY ALL
+FROM grid g LEFT JOIN rows r
+  ON g.unit IS NOT DISTINCT FROM r.unit AND g.severity = r.severity GROUP BY ALL
 """
 
 ARRIVAL_GRID_SQL = f"""
 WITH {ANALYSIS_CTES}, {_UNITS3},
 rows AS (SELECT * FROM u3 WHERE arrival_slot IS NOT NULL),
-grid AS (SELECT DISTINCT r.level, r.unit, w.weekday, s.slot FROM rows r, ({WEEKDAY_VALUES}) w,
+grid AS (SELECT DISTINCT r.level, r.unit, w.weekday, s.slot FROM u3 r, ({WEEKDAY_VALUES}) w,
          range(0, 12) s(slot)),
 counts AS (SELECT level, unit, arrival_weekday AS weekday, arrival_slot AS slot, count(*) AS n
            FROM rows GROUP BY ALL),
 filled AS (SELECT g.level, g.unit, g.weekday, CAST(g.slot AS INTEGER) AS slot,
-           coalesce(c.n, 0) AS n FROM grid g LEFT JOIN counts c USING (level, unit, weekday, slot))
+           coalesce(c.n, 0) AS n FROM grid g LEFT JOIN counts c ON g.level IS NOT DISTINCT FROM c.level AND g.unit IS NOT DISTINCT FROM c.unit AND g.weekday IS NOT DISTINCT FROM c.weekday AND g.slot IS NOT DISTINCT FROM c.slot)
 SELECT *, sum(n) OVER (PARTITION BY level, unit, weekday) AS weekday_total,
   {pct('n', 'sum(n) OVER (PARTITION BY level, unit, weekday)')} AS percent
 FROM filled
@@ -154,13 +155,14 @@ long AS (
   SELECT 'steroids_4h', level, unit, arrival_weekday, arrival_slot,
     coalesce(steroids_4h, false) FROM rows
 ),
-grid AS (SELECT DISTINCT l.measure, l.level, l.unit, w.weekday, s.slot FROM long l,
+grid AS (SELECT DISTINCT m.measure, l.level, l.unit, w.weekday, s.slot FROM u3 l,
+         (VALUES ('pef_recorded'), ('steroids_4h')) m(measure),
          ({WEEKDAY_VALUES}) w, range(0, 12) s(slot)),
 counts AS (SELECT measure, level, unit, weekday, slot, count(*) AS arrivals,
            count(*) FILTER (WHERE ok) AS qualifying FROM long GROUP BY ALL),
 filled AS (SELECT g.measure, g.level, g.unit, g.weekday, CAST(g.slot AS INTEGER) AS slot,
            coalesce(c.arrivals, 0) AS arrivals, coalesce(c.qualifying, 0) AS qualifying
-           FROM grid g LEFT JOIN counts c USING (measure, level, unit, weekday, slot))
+           FROM grid g LEFT JOIN counts c ON g.measure IS NOT DISTINCT FROM c.measure AND g.level IS NOT DISTINCT FROM c.level AND g.unit IS NOT DISTINCT FROM c.unit AND g.weekday IS NOT DISTINCT FROM c.weekday AND g.slot IS NOT DISTINCT FROM c.slot)
 SELECT *, {pct('qualifying', 'arrivals')} AS percent,
   sum(qualifying) OVER (PARTITION BY measure, level, unit, weekday) AS weekday_qualifying
 FROM filled
@@ -170,12 +172,12 @@ WEEKDAY_BUNDLE_CROSSTAB_SQL = f"""
 WITH {ANALYSIS_CTES}, {_UNITS3},
 rows AS (SELECT * FROM u3 WHERE discharge_weekday IS NOT NULL
          AND bundle IN ('Yes', 'No', 'Self discharge')),
-grid AS (SELECT DISTINCT r.level, r.unit, w.weekday, b.bundle FROM rows r, ({WEEKDAY_VALUES}) w,
+grid AS (SELECT DISTINCT r.level, r.unit, w.weekday, b.bundle FROM u3 r, ({WEEKDAY_VALUES}) w,
          (VALUES ('Yes'), ('No'), ('Self discharge')) b(bundle)),
 counts AS (SELECT level, unit, discharge_weekday AS weekday, bundle, count(*) AS n
            FROM rows GROUP BY ALL),
 filled AS (SELECT g.*, coalesce(c.n, 0) AS n FROM grid g
-           LEFT JOIN counts c USING (level, unit, weekday, bundle))
+           LEFT JOIN counts c ON g.level IS NOT DISTINCT FROM c.level AND g.unit IS NOT DISTINCT FROM c.unit AND g.weekday IS NOT DISTINCT FROM c.weekday AND g.bundle IS NOT DISTINCT FROM c.bundle)
 SELECT level, unit, weekday, bundle, n,
   {pct('n', 'sum(n) OVER (PARTITION BY level, unit, weekday)')} AS percent
 FROM filled
@@ -184,11 +186,11 @@ FROM filled
 SEVERITY_REVIEW_CROSSTAB_SQL = f"""
 WITH {ANALYSIS_CTES}, {_UNITS2},
 rows AS (SELECT * FROM u2 WHERE severity4 IS NOT NULL AND review IN ('Yes', 'No')),
-grid AS (SELECT DISTINCT r.unit, s.severity, v.review FROM rows r,
+grid AS (SELECT DISTINCT r.unit, s.severity, v.review FROM u2 r,
          (VALUES ('Moderate'), ('Severe'), ('LT')) s(severity), (VALUES ('Yes'), ('No')) v(review)),
 counts AS (SELECT unit, severity4 AS severity, review, count(*) AS n FROM rows GROUP BY ALL),
 filled AS (SELECT g.*, coalesce(c.n, 0) AS n FROM grid g
-           LEFT JOIN counts c USING (unit, severity, review)),
+           LEFT JOIN counts c ON g.unit IS NOT DISTINCT FROM c.unit AND g.severity IS NOT DISTINCT FROM c.severity AND g.review IS NOT DISTINCT FROM c.review),
 margins AS (
   SELECT unit, severity, review, n FROM filled
   UNION ALL SELECT unit, severity, 'Total', sum(n) FROM filled GROUP BY unit, severity
@@ -227,11 +229,10 @@ rows AS (SELECT * FROM long WHERE outcome_level IS NOT NULL AND exposure_level I
 counts AS (SELECT unit, outcome, outcome_level, exposure, exposure_level, count(*) AS n
            FROM rows GROUP BY ALL),
 levels AS (SELECT DISTINCT outcome, outcome_level, exposure, exposure_level FROM counts),
-tables AS (SELECT DISTINCT unit, outcome, exposure FROM counts),
-grid AS (SELECT t.unit, l.* FROM tables t JOIN levels l USING (outcome, exposure)),
+grid AS (SELECT t.unit, l.* FROM (SELECT DISTINCT unit FROM u2) t, levels l),
 filled AS (SELECT g.unit, g.outcome, g.outcome_level, g.exposure, g.exposure_level,
            coalesce(c.n, 0) AS n FROM grid g
-           LEFT JOIN counts c USING (unit, outcome, outcome_level, exposure, exposure_level))
+           LEFT JOIN counts c ON g.unit IS NOT DISTINCT FROM c.unit AND g.outcome IS NOT DISTINCT FROM c.outcome AND g.outcome_level IS NOT DISTINCT FROM c.outcome_level AND g.exposure IS NOT DISTINCT FROM c.exposure AND g.exposure_level IS NOT DISTINCT FROM c.exposure_level)
 SELECT *, {pct('n', 'sum(n) OVER (PARTITION BY unit, outcome, exposure, exposure_level)')}
   AS percent
 FROM filled
@@ -265,10 +266,9 @@ long AS (
 counts AS (SELECT unit, variable, level, review, count(*) AS n FROM long
            WHERE level IS NOT NULL GROUP BY ALL),
 levels AS (SELECT * FROM (VALUES {_DIS_LEVELS}) t(variable, level, review)),
-groups AS (SELECT DISTINCT unit, variable FROM counts),
-grid AS (SELECT g.unit, l.* FROM groups g JOIN levels l USING (variable)),
+grid AS (SELECT g.unit, l.* FROM (SELECT DISTINCT unit FROM u2) g, levels l),
 filled AS (SELECT g.unit, g.variable, g.level, g.review, coalesce(c.n, 0) AS n FROM grid g
-           LEFT JOIN counts c USING (unit, variable, level, review))
+           LEFT JOIN counts c ON g.unit IS NOT DISTINCT FROM c.unit AND g.variable IS NOT DISTINCT FROM c.variable AND g.level IS NOT DISTINCT FROM c.level AND g.review IS NOT DISTINCT FROM c.review)
 SELECT *, {pct('n', 'sum(n) OVER (PARTITION BY unit, variable, review)')} AS percent
 FROM filled
 """
@@ -312,7 +312,7 @@ grid AS (SELECT DISTINCT l.level, l.unit, l."index", CAST(q.quintile AS INTEGER)
 counts AS (SELECT level, unit, "index", quintile, count(*) AS n FROM long
            WHERE quintile IS NOT NULL GROUP BY ALL),
 filled AS (SELECT g.*, coalesce(c.n, 0) AS n FROM grid g
-           LEFT JOIN counts c USING (level, unit, "index", quintile))
+           LEFT JOIN counts c ON g.level IS NOT DISTINCT FROM c.level AND g.unit IS NOT DISTINCT FROM c.unit AND g."index" IS NOT DISTINCT FROM c."index" AND g.quintile IS NOT DISTINCT FROM c.quintile)
 SELECT *, sum(n) OVER (PARTITION BY level, unit, "index") AS denominator,
   {pct('n', 'sum(n) OVER (PARTITION BY level, unit, "index")')} AS percent
 FROM filled
