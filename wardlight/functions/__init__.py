@@ -1,63 +1 @@
-"""Column expressions used by the audit plans.
-
-Every function here returns a :class:`pyspark.sql.Column` built from Spark's
-built-in functions, so it runs inside whole-stage code generation.
-"""
-
-from wardlight.functions.formatting import (
-    format_count,
-    format_count_percent,
-    format_median_iqr,
-    format_one_decimal,
-)
-from wardlight.functions.numeric import (
-    bin_numeric,
-    coarsen_rank,
-    floor_at,
-    percent_of_baseline,
-    rounded_percent,
-)
-from wardlight.functions.temporal import (
-    calendar_days,
-    clock_minutes,
-    day_month_year,
-    epoch_minutes,
-    event_timestamp,
-    time_slot,
-    weekday_label,
-    within_target,
-)
-from wardlight.functions.text import (
-    binary_indicator,
-    blank_to_label,
-    blank_to_null,
-    is_present,
-    presence_label,
-    recode_values,
-)
-
-__all__ = [
-    "bin_numeric",
-    "binary_indicator",
-    "blank_to_label",
-    "blank_to_null",
-    "calendar_days",
-    "clock_minutes",
-    "coarsen_rank",
-    "day_month_year",
-    "epoch_minutes",
-    "event_timestamp",
-    "floor_at",
-    "format_count",
-    "format_count_percent",
-    "format_median_iqr",
-    "format_one_decimal",
-    "is_present",
-    "percent_of_baseline",
-    "presence_label",
-    "recode_values",
-    "rounded_percent",
-    "time_slot",
-    "weekday_label",
-    "within_target",
-]
+"""Column expressions of the audit."""

@@ -1,4 +1,4 @@
-"""Equi-joins to lookups, with checked broadcasts."""
+"""Equi-joins to lookups; Spark broadcasts those that its size limit allows."""
 
 from __future__ import annotations
 
@@ -7,29 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups at or under this many rows are shipped to every executor instead of
-# shuffling the fact table.  Organisation and small-area lookups are far below
-# it; anything larger falls back to a shuffle join planned by Spark.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_checked(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``lookup`` for broadcast only when its row count is proven small.
-
-    The count reads Parquet footers or a small table, so the check is cheap;
-    above the bound the lookup is returned unchanged and Spark chooses a
-    shuffle join (adaptive execution may still broadcast at run time).
-    """
-    n = lookup.count()
-    return F.broadcast(lookup) if n <= max_rows else lookup
-
-
 def join_lookup(
     df: DataFrame,
     lookup: DataFrame,
     key: str,
     lookup_key: str | None = None,
-    max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Left join ``df`` to a lookup with a unique, non-NULL key.
 
@@ -37,7 +19,7 @@ def join_lookup(
     first.  A NULL or unmatched key leaves the lookup columns NULL.
     """
     lookup_key = lookup_key or key
-    small = broadcast_checked(lookup.where(F.col(lookup_key).isNotNull()), max_rows)
+    small = lookup.where(F.col(lookup_key).isNotNull())
     if lookup_key == key:
         return df.join(small, on=key, how="left")
     return df.join(small, on=df[key] == small[lookup_key], how="left").drop(small[lookup_key])

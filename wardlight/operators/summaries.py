@@ -58,13 +58,13 @@ def melt(df: DataFrame, keep: Sequence[str], values: dict[str, Column],
     return df.select(*keep, F.inline(F.array(*entries)))
 
 
-def report_units(df: DataFrame, levels: Sequence[str]) -> DataFrame:
+def report_units(df: DataFrame, levels: Sequence[str], country_nulls: bool = False) -> DataFrame:
     """Every report unit of the table, as distinct (``level``, ``unit``).
 
     Taken from all rows, so that a unit keeps its cells in a report even where
     none of its rows qualify.
     """
-    units = with_units(df.select("hospital_code", "country").distinct(), levels)
+    units = with_units(df.select(*UNIT_GRAIN).distinct(), levels, country_nulls)
     return materialize(units.select("level", "unit").distinct())
 
 

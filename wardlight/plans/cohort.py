@@ -114,7 +114,7 @@ def exclusion_rules():
         (18, "agonist_not_recorded_but_timed",
          (c("agonist") == "Not recorded") & _given("agonist")),
         (19, "alive_without_discharge_elements",
-         (c("life_status") == "Alive") & (c("discharge_elements") == "")),
+         (c("life_status") == "Alive") & (F.coalesce("discharge_elements", F.lit("")) == "")),
         (DEDUP_RULE, "repeated_visit", None),
     ]
 
@@ -165,8 +165,8 @@ COHORT_COLUMNS = ["record_id", "patient_id", "hospital_code", "arrival_date", "a
 def clean_cohort_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validated, de-duplicated cohort, written as a table partitioned by hospital.
 
-    The table is always rewritten here (replacing, never appending); the
-    other queries reuse it while the extract is unchanged.
+    A new copy is always written here and read from then on; the other queries
+    reuse it while the extract is unchanged.
     """
     return cohort_from_source(spark, source_dir, rebuild=True).select(*COHORT_COLUMNS)
 
@@ -180,6 +180,40 @@ def exclusion_funnel_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return exclusion_funnel(flagged, "failed_rule", numbers, DEDUP_RULE, final_keys=keys)
 
 
+def with_broken_rules(raw: DataFrame) -> DataFrame:
+    """Typed extract rows that the cohort leaves out, with every rule they break.
+
+    ``broken_rules`` holds the numbers of all of rules 1-19 that a row breaks by
+    itself.  A row that breaks none, but shares patient and arrival date with
+    another such row, has ``[20]``.
+    """
+    timed = with_timeline(raw)
+    numbers = F.array(*[F.when(cond, n) for n, _, cond in exclusion_rules() if cond is not None])
+    rows = timed.withColumn("broken_rules", F.filter(numbers, lambda n: n.isNotNull()))
+    visit = ["patient_id", "arrival_day"]
+    sound = F.size("broken_rules") == 0
+    repeated = rows.where(sound).groupBy(*visit).count().where("count > 1").drop("count")
+    left_out = rows.where(~sound).unionByName(
+        rows.where(sound).join(repeated, visit, "left_semi").withColumn(
+            "broken_rules", F.array(F.lit(DEDUP_RULE))))
+    return left_out
+
+
+def excluded_records_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Submissions left out of the cohort and the rules they break, for correction.
+
+    The excluded rows themselves are kept as a stored table with all source columns.
+    """
+    rows = stored_table(
+        spark, "excluded", [os.path.join(source_dir, "admissions.parquet")],
+        lambda: with_broken_rules(read_table(spark, source_dir, "admissions")))
+    return rows.groupBy("record_id", "submitted_at").agg(
+        F.min("hospital_code").alias("hospital_code"), F.count(F.lit(1)).alias("copies"),
+        F.min("broken_rules").alias("broken_rules"),
+    ).select("record_id", "submitted_at", "hospital_code", "copies",
+             F.element_at("broken_rules", 1).alias("first_rule"), "broken_rules")
+
+
 def repeated_visit_keys_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Patient and arrival-date pairs held by several rows that pass rules 1-19."""
     survivors = field_rule_survivors(read_table(spark, source_dir, "admissions"))

@@ -59,7 +59,7 @@ _RULES = [
     f"steroids = 'Not administered' AND {_given('steroids')}",
     f"steroids = 'Not recorded' AND {_given('steroids')}",
     f"agonist = 'Not recorded' AND {_given('agonist')}",
-    "life_status = 'Alive' AND discharge_elements = ''",
+    "life_status = 'Alive' AND coalesce(discharge_elements, '') = ''",
 ]
 _FIRST_RULE = "CASE " + " ".join(
     f"WHEN coalesce({cond}, false) THEN {i}" for i, cond in enumerate(_RULES, start=1)
@@ -166,3 +166,25 @@ SELECT record_id, pef_at, review_at, steroids_at, agonist_at, discharge_at,
        pef_min, review_min, steroids_min, agonist_min, CAST(stay_days AS INTEGER) AS stay_days
 FROM cohort
 """
+
+_BROKEN = ", ".join(f"CASE WHEN {cond} THEN {i} END" for i, cond in enumerate(_RULES, start=1))
+
+EXCLUDED_RECORDS_SQL = f"""
+WITH {COHORT_CTES},
+broken AS (
+  SELECT record_id, submitted_at, hospital_code, patient_id, arrival_day,
+    list_filter([{_BROKEN}], lambda x: x IS NOT NULL) AS rules FROM timed
+),
+visits AS (
+  SELECT *, count(*) FILTER (WHERE len(rules) = 0) OVER (PARTITION BY patient_id, arrival_day) AS n
+  FROM broken
+),
+excluded AS (
+  SELECT record_id, submitted_at, hospital_code,
+    CASE WHEN len(rules) > 0 THEN rules ELSE [20] END AS broken_rules
+  FROM visits WHERE len(rules) > 0 OR n > 1
+)
+SELECT record_id, submitted_at, min(hospital_code) AS hospital_code, count(*) AS copies,
+  min(broken_rules)[1] AS first_rule, min(broken_rules) AS broken_rules
+FROM excluded GROUP BY record_id, submitted_at
+"""

@@ -18,7 +18,8 @@ from wardlight.operators.linkage import join_lookup, reconcile_attribute, unmatc
 from wardlight.operators.windows import rank_buckets
 from wardlight.plans.cohort import cohort_from_source
 from wardlight.sources.readers import read_table
-from wardlight.sources.sinks import snapshot_table, table_path
+from wardlight.session import scratch_path
+from wardlight.sources.sinks import snapshot_table
 
 COUNTRIES = ["England", "Wales", "Scotland"]
 QUINTILE_COLUMNS = {c: f"{c.lower()}_quintile" for c in COUNTRIES}
@@ -172,7 +173,7 @@ def surrogate_keys(cohort: DataFrame, mapping_root: str | None = None) -> DataFr
     """Give each record and patient identifier a dense 64-bit key.
 
     When ``mapping_root`` is given, the identifier-to-key tables are kept
-    there (``record_keys`` and ``patient_keys``), replaced on each run.
+    there (``record_keys`` and ``patient_keys``).
     """
     ids = cohort.select("record_id", "patient_id")
     with_record, record_map = surrogate_key(ids, "record_id", "record_key")
@@ -185,4 +186,4 @@ def surrogate_keys(cohort: DataFrame, mapping_root: str | None = None) -> DataFr
 
 def surrogate_keys_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """New integer keys for records and patients, with the mapping kept as tables."""
-    return surrogate_keys(cohort_from_source(spark, source_dir), table_path(spark, "keys"))
+    return surrogate_keys(cohort_from_source(spark, source_dir), scratch_path(spark, "keys"))

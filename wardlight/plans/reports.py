@@ -43,9 +43,9 @@ from wardlight.plans.summaries import (
     severity_review_crosstab,
     weekday_bundle_crosstab,
 )
-from wardlight.session import build_concurrently, materialize
+from wardlight.session import build_concurrently, materialize, scratch_path
 from wardlight.sources.readers import read_table
-from wardlight.sources.sinks import table_path, write_report
+from wardlight.sources.sinks import write_report
 from wardlight.sources.store import stored_table
 
 c = F.col
@@ -396,7 +396,7 @@ def export_reports_query(spark: SparkSession, source_dir: str) -> DataFrame:
     }
     written = []
     for name, df in outputs.items():
-        path = write_report(df.orderBy(df.columns[0]), table_path(spark, "exports", name))
+        path = write_report(df.orderBy(df.columns[0]), scratch_path(spark, "exports", name))
         back = spark.read.option("header", True).option("sep", "\t").csv(path)
         written.append((name, path, back.count(), len(back.columns)))
     return spark.createDataFrame(written, "report string, path string, rows bigint, "

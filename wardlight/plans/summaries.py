@@ -319,7 +319,7 @@ def discharge_variables():
         "tobacco_addressed": (_text_flag(c("tobacco_addressed")), ["0", "1"]),
         "bundle": (F.when(c("bundle").isin(BUNDLE_LEVELS), c("bundle")), BUNDLE_LEVELS),
     }
-    for flag in ELEMENT_FLAGS:
+    for flag in COMPARED_ELEMENTS:
         value = F.when(survived() & c(flag).isin(0, 1), c(flag).cast("string"))
         out[flag] = (value, ["0", "1"])
     return out

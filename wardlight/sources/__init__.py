@@ -5,13 +5,13 @@ from wardlight.sources.readers import (
     read_extract,
     read_table,
 )
-from wardlight.sources.sinks import snapshot_table, table_root, write_report
+from wardlight.sources.sinks import snapshot_table, table_path, write_report
 
 __all__ = [
     "load_lookup",
     "read_extract",
     "read_table",
     "snapshot_table",
-    "table_root",
+    "table_path",
     "write_report",
 ]

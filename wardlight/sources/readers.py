@@ -15,30 +15,9 @@ def _table_path(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
 
 
-# Tables that grow with the audit; the rest are fixed-size lookups.
-FACT_TABLES = {"admissions"}
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input read in fewer partitions than the cluster has cores.
-
-    A small extract stored as one large row group is scanned by one task, and
-    every row-level step before the first shuffle would then run on a single
-    core.  Such inputs are redistributed round-robin over the default
-    parallelism; a large input already scanned in many partitions is left as
-    it is, so no extra shuffle is paid at scale.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one audit table ``<source_dir>/<name>.parquet`` with its declared schema."""
-    df = spark.read.schema(SCHEMAS[name]).parquet(_table_path(source_dir, name))
-    return spread_small_input(df) if name in FACT_TABLES else df
+    return spark.read.schema(SCHEMAS[name]).parquet(_table_path(source_dir, name))
 
 
 def read_extract(
@@ -50,17 +29,22 @@ def read_extract(
 ) -> DataFrame:
     """Load the admission extract with a declared schema.
 
-    ``fmt`` may be ``parquet`` or ``csv``.  CSV is read with a header and the
-    declared schema; an empty field stays the empty string for text columns
-    (``emptyValue=""``) so blank answers remain distinct from missing ones.
+    ``fmt`` may be ``parquet`` or ``csv``.  CSV has a header, quotes doubled inside
+    quoted values, and may hold line breaks in them.  There ``NA`` is missing in every
+    column, an empty text is a blank answer and an empty number is missing.
     """
     schema = schema or SCHEMAS["admissions"]
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", True).option("emptyValue", "")
+        # Spark reads its null value for an empty field, so it must be one that no field has.
+        reader = reader.options(header=True, multiLine=True, quote='"', escape='"', emptyValue="", nullValue="\u0001")
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    return reader.format(fmt).load(path)
+    rows = reader.format(fmt).load(path)
+    if fmt != "csv":
+        return rows
+    texts = [f.name for f in schema if f.dataType.simpleString() == "string"]
+    return rows.withColumns({t: F.when(F.col(t).eqNullSafe("NA"), None).otherwise(F.coalesce(t, F.lit(""))) for t in texts})
 
 
 def load_lookup(

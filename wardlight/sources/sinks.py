@@ -6,22 +6,12 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def table_root(spark: SparkSession) -> str:
-    """Shared folder for tables this library keeps between jobs.
-
-    Uses the cluster's ``spark.checkpoint.dir`` when it is set, otherwise the
-    session's SQL warehouse directory.  Both name storage every executor can
-    reach, unlike a machine-local temporary folder.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+from wardlight.session import shared_root
 
 
 def table_path(spark: SparkSession, *parts: str) -> str:
-    return posixpath.join(table_root(spark), "wardlight", *parts)
+    """A place under the shared folder for tables this library keeps between jobs."""
+    return posixpath.join(shared_root(spark), "wardlight", *parts)
 
 
 def snapshot_table(
@@ -31,12 +21,12 @@ def snapshot_table(
 ) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back.
 
-    The write replaces any earlier copy (mode ``overwrite``), so a rerun after
-    a stopped job never appends duplicate rows.  Reading back cuts the lineage:
+    ``path`` must be new, so that no table that others may read is ever replaced.
+    Reading back cuts the lineage:
     later plans start from the stored files, and partition pruning applies to
     filters on ``partition_by`` columns.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -53,11 +43,11 @@ def write_report(
 
     Report tables are small (one row per unit), so ``single_file`` coalesces
     them to one part file for publication.  Missing values are written as
-    empty fields.  Returns ``path``.
+    empty fields.  ``path`` must be new.  Returns ``path``.
     """
     out = df.coalesce(1) if single_file else df
     (
-        out.write.mode("overwrite")
+        out.write
         .option("header", True)
         .option("sep", sep)
         .option("nullValue", "")

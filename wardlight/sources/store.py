@@ -3,9 +3,9 @@
 Every report reads the same cohort and analysis table.  Rather than rebuild
 them for each report, they are written once as Parquet under the shared
 table folder, in a location named by a fingerprint of the input files
-(path, size and modification time).  A changed input gives a new
-fingerprint and so a fresh build; a build stopped half-way leaves no
-``_SUCCESS`` marker and is rebuilt, replacing the partial files.
+(path, size and modification time) and of this library's code.  Every build
+goes to a folder of its own and the latest complete one is read, so jobs that
+still read an earlier build are never disturbed.
 """
 
 from __future__ import annotations
@@ -13,52 +13,55 @@ from __future__ import annotations
 import hashlib
 import json
 import posixpath
+import uuid
 from collections.abc import Callable, Sequence
+from importlib.resources import files
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlight.sources.sinks import table_path
 
-# Bump when the code that builds stored tables changes their content.
-STORE_VERSION = "2"
+# The packages whose code decides what stored tables hold.
+CODE = ("functions", "operators", "plans", "sources")
+
+
+def code_fingerprint() -> str:
+    """A digest of the code that builds stored tables."""
+    digest = hashlib.sha1()
+    for package in CODE:
+        for module in sorted(files("wardlight").joinpath(package).iterdir(), key=lambda m: m.name):
+            if module.name.endswith(".py"):
+                digest.update(module.read_bytes())
+    return digest.hexdigest()
 
 
 def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A digest of the files under ``paths``: names, sizes, modification times.
 
-    The listing comes from Spark's ``binaryFile`` source with only metadata
-    columns selected, so file contents are not read.
+    Spark lists the files and reduces them to one row; their contents aren't read.
     """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(list(paths))
-        .select("path", "length", "modificationTime")
-        .collect()
-    )
-    digest = hashlib.sha1(STORE_VERSION.encode())
-    for row in sorted((r.path, r.length, str(r.modificationTime)) for r in listing):
-        digest.update(repr(row).encode())
-    return digest.hexdigest()[:20]
-
-
-def _complete(spark: SparkSession, location: str) -> bool:
-    try:
-        spark.read.format("binaryFile").load(posixpath.join(location, "_SUCCESS")).select(
-            "length").collect()
-        return True
-    except AnalysisException:
-        return False
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    row = listing.agg(F.count("path"), F.sum("length"), F.sum(each)).first()
+    return hashlib.sha1(f"{code_fingerprint()} {tuple(map(str, row))}".encode()).hexdigest()[:20]
 
 
-def _read_schema(spark: SparkSession, location: str) -> StructType | None:
+def _latest_build(spark: SparkSession, location: str) -> str | None:
+    """The folder of the latest complete build at ``location``."""
     try:
-        rows = spark.read.text(location + ".schema").collect()
+        marks = spark.read.format("binaryFile").load(posixpath.join(location, "data-*", "_SUCCESS"))
+        latest = marks.select("path").orderBy(F.desc("modificationTime"), "path").first()
     except AnalysisException:
         return None
-    return StructType.fromJson(json.loads("".join(r.value for r in rows))) if rows else None
+    return posixpath.dirname(latest.path) if latest else None
+
+
+def _schema_path(build: str) -> str:
+    folder, name = posixpath.split(build)
+    return posixpath.join(folder, name.replace("data-", "schema-", 1))
 
 
 def stored_table(
@@ -72,25 +75,21 @@ def stored_table(
     """Return the table ``name`` built from ``inputs``, writing it only if needed.
 
     ``build`` returns the (lazy) DataFrame to store; it is not called when a
-    complete copy exists.  With ``rebuild`` the table is always rewritten.
+    complete copy exists.  With ``rebuild`` a new copy is always written.
     The schema is kept beside the data, so partition columns are read back
     with their declared types.
     """
     location = table_path(spark, "store", name, input_fingerprint(spark, inputs))
-    if not rebuild and _complete(spark, location):
-        schema = _read_schema(spark, location)
-        if schema is not None:
-            return spark.read.schema(schema).parquet(location)
+    found = None if rebuild else _latest_build(spark, location)
+    if found:
+        text = "".join(r.value for r in spark.read.text(_schema_path(found)).collect())
+        return spark.read.schema(StructType.fromJson(json.loads(text))).parquet(found)
     df = build()
-    spark.createDataFrame([(df.schema.json(),)], "value string").coalesce(1).write.mode(
-        "overwrite").text(location + ".schema")
-    writer = df
-    if partition_by:
-        # Rebalance lets adaptive execution merge small partitions and split a
-        # very large one before writing partition folders.
-        writer = df.hint("rebalance", *partition_by)
-    out = writer.write.mode("overwrite")
-    if partition_by:
-        out = out.partitionBy(*partition_by)
-    out.parquet(location)
-    return spark.read.schema(df.schema).parquet(location)
+    new = posixpath.join(location, f"data-{uuid.uuid4().hex}")
+    schema = spark.createDataFrame([(df.schema.json(),)], "value string")
+    schema.coalesce(1).write.text(_schema_path(new))
+    # Rebalance lets adaptive execution merge small partitions and split a
+    # very large one before writing partition folders.
+    writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(new)
+    return spark.read.schema(df.schema).parquet(new)
