@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pandas as pd
 
 
 def _norm(v, digits):
     if v is None:
         return None
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return [_norm(x, digits) for x in v]
     try:
         if pd.isna(v):
             return None

@@ -14,7 +14,6 @@ Layout:
   linkage, summaries, windows, reshaping, statistics).
 * ``plans``     - the audit jobs composed from the operators; every public
   ``*_query(spark, source_dir)`` function returns one result table.
-* ``streaming`` - intentionally empty: the audit reads a closed extract.
 """
 
 __all__ = ["sources", "functions", "operators", "plans"]

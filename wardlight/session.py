@@ -8,29 +8,29 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder for checkpoints and stored tables, which all executors must reach.
+
+    ``spark.checkpoint.dir`` names it.  Without that setting the SQL warehouse is used,
+    but not if it lies on the local disk of a machine while executors run on several.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        master = spark.sparkContext.master
+        one_machine = master.startswith("local") and not master.startswith("local-cluster")
+        if not one_machine and (root.startswith("file:") or ":" not in root):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the cluster's checkpoint folder; name one only when none is set.
-
-    When the session names no ``spark.checkpoint.dir``, a folder under the SQL
-    warehouse directory (shared storage on a cluster) is used.
-    """
+    """Use the session's checkpoint folder; set one only when none is."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or posixpath.join(
-        spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), "wardlight-checkpoints"
-    )
-    sc.setCheckpointDir(target)
-    return sc.getCheckpointDir() or target
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(configured or posixpath.join(shared_root(spark), "wardlight-checkpoints"))
+    return sc.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A fresh folder under the shared root for one run's intermediate tables."""
-    return posixpath.join(_shared_root(spark), "wardlight", *parts, uuid.uuid4().hex)
+    return posixpath.join(shared_root(spark), "wardlight", *parts, uuid.uuid4().hex)
 
 
 def build_concurrently(builders):
