@@ -3,7 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from wardlight.operators.reshape import conform_columns, widen
 from wardlight.plans import benchmark, reports, summaries
 from wardlight.plans.measures import analysis_from_source
 
@@ -48,3 +50,28 @@ def test_exports_round_trip(spark, folder):
     back = spark.read.option("header", True).option("sep", "\t").csv(
         written["hospital_benchmark"].path)
     assert back.columns == benchmark.BENCHMARK_COLUMNS
+
+
+def test_admissions_of_unknown_hospitals_keep_their_cells(spark, data_dir):
+    analysis = analysis_from_source(spark, os.path.join(data_dir, "sf0.001"))
+    unknown = analysis.limit(40).withColumns({"hospital_code": F.lit(None).cast("string"),
+                                              "country": F.lit(None).cast("string")})
+    grid = summaries.arrival_grid(unknown).where("level = 'hospital' and unit is null")
+    assert grid.count() == 84
+    assert grid.agg({"n": "sum"}).first()[0] == unknown.where("arrival_slot is not null").count()
+
+
+def test_a_unit_without_a_name_keeps_its_report_row(spark):
+    cells = spark.createDataFrame([("a", "x_n", 1.0), (None, "x_n", 2.0)], "unit string, name string, value double")
+    head = spark.createDataFrame([("a", 10), (None, 20)], "unit string, cases_n int")
+    found = widen(cells, ["unit"], "name", "value", ["x_n"], head=head).collect()
+    assert sorted((r.cases_n, r.unit, r.x_n) for r in found) == [(10, "a", 1.0), (20, None, 2.0)]
+
+
+def test_conformed_columns_use_the_published_labels(spark):
+    df = spark.createDataFrame([(1, None)], "`life_status_Died as inpatient_n` int, `x_perc` double")
+    labels = {"Died as inpatient": "died"}
+    found = conform_columns(df, template=["x_perc", "absent_n", "life_status_died_n"], relabel=labels)
+    assert found.columns == ["x_perc", "absent_n", "life_status_died_n"]
+    assert tuple(found.first()) == (None, 0, 1)
+    assert conform_columns(conform_columns(df), relabel=labels).columns == ["life_status_died_n", "x_perc"]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.temporal import WEEKDAYS
-from wardlight.operators.reshape import conform_columns, stack_frames, widen
+from wardlight.operators.reshape import conform_columns, relabelled, stack_frames, widen
 from wardlight.operators.summaries import (
     UNIT_GRAIN,
     unit_frequencies,
@@ -63,9 +63,9 @@ SECTIONS = {
     1: ["age", "gender", "england_quintile", "wales_quintile", "scotland_quintile",
         "admissions_per_hospital"],
     2: ["arrivals", "stay_days", "life_status", "smoking", "tobacco_addressed"],
-    3: ["heart_rate", "resp_rate", "spo2", "spo2_on_oxygen"],
+    3: ["heart_rate", "resp_rate", "spo2", "spo2_recorded", "spo2_on_oxygen"],
     4: ["pef_hours", "pef_status", "pef_1h", "pef_4h", "pef_recorded"],
-    5: ["pef_percent", "predicted_recorded", "baseline_recorded", "pef_band"],
+    5: ["pef_percent", "best_pef_recorded", "predicted_recorded", "baseline_recorded", "pef_band"],
     6: ["review_hours", "review", "review_24h", "oxygen"],
     7: ["steroids_hours", "steroids", "steroids_1h", "steroids_4h_rate", "steroids_4h"],
     8: ["agonist_minutes", "agonist", "agonist_1h", "agonist_4h"],
@@ -97,6 +97,8 @@ def _frequency_long(analysis: DataFrame, levels) -> DataFrame:
         columns[q] = c(q).cast("string")
     for f in REPORTED_ELEMENTS:
         columns[f] = F.when(survived() & c(f).isin(0, 1), c(f).cast("string"))
+    for recorded in ["spo2", "best_pef"]:
+        columns[f"{recorded}_recorded"] = F.when(c(recorded).isNotNull(), "yes").otherwise("no")
     freq = unit_frequencies(analysis, levels, columns, key_col="measure", level_col="row_level")
     renamed = {"referred": "referred_after_repeat"}
     ecols = {renamed.get(k, k): F.when(e, v) for k, (e, v) in eligible_measures().items()}
@@ -280,6 +282,9 @@ def _column_order(cells: DataFrame) -> list[tuple[str, str]]:
     return ordered
 
 
+# How the published template words some answers.
+PUBLISHED = {"Died as inpatient": "died", "Patient too unwell": "unwell"}
+
 HEADER_COLUMNS = ["hospital_code", "hospital_name", "trust_code", "trust_name", "cases_n"]
 
 
@@ -376,8 +381,8 @@ def conform_report_query(spark: SparkSession, source_dir: str) -> DataFrame:
     national, hospital = build_reports(analysis_from_source(spark, source_dir),
                                        long=measures_long_from_source(spark, source_dir))
     stacked = stack_frames([national, hospital])
-    return conform_columns(stacked, template=national.columns,
-                           relabel={"Died as inpatient": "died", "Patient too unwell": "unwell"})
+    return conform_columns(stacked, template=[relabelled(n, PUBLISHED) for n in national.columns],
+                           relabel=PUBLISHED)
 
 
 def export_reports_query(spark: SparkSession, source_dir: str) -> DataFrame:
