@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 
 def text_blocks(
@@ -33,3 +33,5 @@ def text_blocks(
         start, end = offsets[first], offsets[last]
         yield batch.slice(first, last - first), flat[start:end], offsets[first : last + 1] - start
         first = last
+    # Workers share an executor's memory and live on, so what earlier batches took goes back.
+    pa.default_memory_pool().release_unused()

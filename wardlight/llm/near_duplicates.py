@@ -135,11 +135,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
 
     def compare(batches):
         for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("sa", "wa", "sb", "wb")]
+            sets = [(batch.column(c), kind) for c, kind in (("sa", np.uint64), ("wa", np.float32), ("sb", np.uint64), ("wb", np.float32))]
+            # The sets are read where they lie, as a batch of long texts is large.
             close = [
-                probability_jaccard(np.frombuffer(sa, np.uint64), np.frombuffer(wa, np.float32), np.frombuffer(sb, np.uint64), np.frombuffer(wb, np.float32))
-                >= similarity - 1e-6
-                for sa, wa, sb, wb in zip(*columns)
+                probability_jaccard(*(np.frombuffer(column[k].as_buffer(), kind) for column, kind in sets)) >= similarity - 1e-6
+                for k in range(batch.num_rows)
             ]
             yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 

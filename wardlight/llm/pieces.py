@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from dataclasses import dataclass
 
 import ahocorasick
@@ -100,6 +101,12 @@ class Segmenter:
         """For each end: best score, and length and id of the last piece on the best path."""
         n = len(segment)
         best, length, number = [0.0] + [-np.inf] * n, [0] * (n + 1), [0] * (n + 1)
+        if self.singles.issuperset(segment):
+            for last, (size, score, piece) in self.machine.iter(segment):
+                value = best[last + 1 - size] + score
+                if value > best[last + 1]:
+                    best[last + 1], length[last + 1], number[last + 1] = value, size, piece
+            return best, length, number
         done = 0
 
         def unknowns(upto: int) -> None:
@@ -141,7 +148,7 @@ class _Encoded(dict):
         self.segmenter = segmenter
 
     def __missing__(self, segment: str) -> bytes:
-        found = np.array(self.segmenter.encode(segment), np.int32).tobytes()
+        found = array("i", self.segmenter.encode(segment)).tobytes()
         if len(self) < CACHED_SEGMENTS and len(segment) < 64:
             self[segment] = found
         return found

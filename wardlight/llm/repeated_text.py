@@ -18,7 +18,7 @@ from .suffix_sort import PERIOD, equal_strings
 
 LENGTH = 100
 LARGE_BUCKET = 2000
-SORT_BYTES = 4 << 20
+SORT_BYTES = 1 << 20
 
 
 def bucket_runs(hasher: StretchHash, data: np.ndarray, offsets: np.ndarray, length: int):
