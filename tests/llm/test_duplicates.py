@@ -59,6 +59,16 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert not {1000, 1001, 1002, None} & found.keys()
 
 
+def test_near_copies_are_found_among_many_texts_of_one_template(spark):
+    rng = random.Random(8)
+    template, rows = words(rng, 260), []
+    for _ in range(300):
+        own = words(rng, 40)
+        rows += [(len(rows) + k, " ".join(template + own[:14] + end)) for k, end in enumerate((own[14:], words(rng, 26)))]
+    found = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.id: r.class_id for r in found} == {doc: doc - doc % 2 for doc, _ in rows}
+
+
 def test_near_copies_of_an_empty_table(spark):
     assert near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

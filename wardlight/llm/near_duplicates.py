@@ -18,6 +18,7 @@ REGISTERS = 64
 BAND = 4
 NEIGHBOURS = 3
 LARGE_BUCKET = 1000
+SLOT_BITS = 20  # shingles are counted by so many bits of their hash
 
 
 def weighted_shingles(found: np.ndarray, owner: np.ndarray):
@@ -149,10 +150,82 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     return pairs.join(left, "a").join(right, "b").select("a", "b", "sa", "wa", "sb", "wb").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
+def _shingle_counts(sets: DataFrame) -> np.ndarray:
+    """In how many texts the shingles of every hash slot stand, added up by slot."""
+
+    def count(batches):
+        counts = np.zeros(1 << SLOT_BITS, np.int64)
+        for batch in batches:
+            for shingles in batch.column("shingles"):
+                np.add.at(counts, np.frombuffer(shingles.as_buffer(), np.uint64) >> np.uint64(64 - SLOT_BITS), 1)
+        slots = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], names=["slot", "n"])
+
+    found = sets.select("shingles").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _leading_shingles(sets: DataFrame, room: float) -> DataFrame:
+    """The rarest shingles of every text, one of which it shares with any text close to it.
+
+    Shingles are put in one order for all texts, rare ones first.  What stands before the
+    first that two texts share is in one of them only.  If that is a part p of the weight
+    of one text and q of the other, their similarity is at most 1 / (1 + p/(1-p) + q/(1-q)).
+    ``spent`` is p/(1-p); two close texts thus spend no more than ``room`` together.
+    """
+    shared = sets.sparkSession.sparkContext.broadcast(_shingle_counts(sets))
+
+    def lead(batches):
+        for batch in batches:
+            rows, shingles, spent = [], [], []
+            for k in range(batch.num_rows):
+                found = np.frombuffer(batch.column("shingles")[k].as_buffer(), np.uint64)
+                weights = np.frombuffer(batch.column("weights")[k].as_buffer(), np.float32).astype(float)
+                often = shared.value[found >> np.uint64(64 - SLOT_BITS)]
+                order = np.lexsort((found, often))
+                upto = np.cumsum(weights[order])
+                before = (upto - weights[order]) / upto[-1]
+                kept = np.flatnonzero((before <= room * (1 - before) + 1e-5) & (often[order] > 1))
+                rows.append(np.full(len(kept), k))
+                shingles.append(found[order][kept])
+                spent.append((before / (1 - before))[kept])
+            if rows:
+                taken = batch.select(["id", "class"]).take(pa.array(np.concatenate(rows)))
+                columns = [pa.array(np.concatenate(shingles).view(np.int64)), pa.array(np.concatenate(spent))]
+                yield pa.RecordBatch.from_arrays([*taken.columns, *columns], names=["id", "class", "shingle", "spent"])
+
+    kind = sets.schema["id"].dataType.simpleString()
+    return sets.mapInArrow(lead, f"id {kind}, class {kind}, shingle long, spent double")
+
+
+def _remaining_pairs(sets: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of texts of different classes that can reach the similarity.
+
+    Texts meet at their leading shingles.  One of two close texts spends at most half the
+    room, and one is not of the shingle's most frequent class; only such are brought
+    together, so neither a shared template nor a large class is paired with itself.
+    """
+    room = 1 / similarity - 1 + 2e-5
+    leading = materialize(_leading_shingles(sets, room))
+    by_class = leading.groupBy("shingle", "class").agg(F.count("*").alias("n"), F.min("spent").alias("least"))
+    met = by_class.groupBy("shingle").agg(
+        F.max(F.struct("n", "class")).getField("class").alias("main"), F.min("least").alias("least"), F.count("*").alias("classes")
+    )
+    useful = leading.join(met.where("classes > 1"), "shingle").where(F.col("spent") + F.col("least") <= room)
+    useful = materialize(useful.select("shingle", "id", "class", "spent", (F.col("class") == F.col("main")).alias("in_main")))
+    left = useful.where(F.col("spent") <= room / 2).select("shingle", "in_main", *[F.col(c).alias(f"{c}_a") for c in ("id", "class", "spent")])
+    sides = F.when(F.col("in_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    right = useful.select("shingle", "id", "class", "spent", F.explode(sides).alias("in_main"))
+    pairs = left.join(right, ["shingle", "in_main"]).where((F.col("class") != F.col("class_a")) & (F.col("spent") + F.col("spent_a") <= room))
+    return pairs.select(F.least("id", "id_a").alias("a"), F.greatest("id", "id_a").alias("b")).distinct()
+
+
 def _bucket_pairs(members: DataFrame) -> DataFrame:
-    """Pairs to compare: in each bucket, ``member`` with the first and the nearest before it.
+    """Pairs to compare first: in each bucket, ``member`` with the first and the nearest before it.
 
-    In buckets of up to five members these are all pairs.  Members of a large bucket
+    In buckets of up to four members these are all pairs.  Members of a large bucket
     are lined up in parts, by another band, so that no task has to line up all of them.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("member").alias("first")).where("n > 1")
@@ -173,9 +246,10 @@ def near_duplicate_classes(
     Documents with the same words in the same order are copies; of each such group one
     is compared with others.  Others belong together if their weighted shingles of five
     words have a probability Jaccard similarity of ``similarity`` or more, directly or
-    through others.  ``class_id`` is the smallest id of the class.  Classes that meet in
-    a bucket are compared through their first members there, again and again until no
-    pair of classes is left untried.  Null ids, and null, empty and wordless texts are
+    through others.  ``class_id`` is the smallest id of the class.  Texts that meet in a
+    bucket are compared with a few others there, and their classes through their first
+    members, as long as that joins any.  Where a crowded bucket then still holds several
+    classes, all pairs of their texts that can be close are compared.  Null ids, and null, empty and wordless texts are
     copies of nothing; rows with the same id count as one document.
     """
     signed = materialize(_text_signatures(documents, text, id_column))
@@ -208,6 +282,17 @@ def near_duplicate_classes(
             break
         links = links.union(found)
         classes = materialize(connected_components(links))
+    own = members.select("id", "bucket", F.col("id").alias("class"))
+    if classes is not None:
+        own = own.join(classes, "id", "left").select("id", "bucket", F.coalesce("component", "id").alias("class"))
+    mixed = own.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
+    mixed = mixed.where(F.col("n") > NEIGHBOURS + 1).where("low < high").select("bucket")
+    unsettled = materialize(own.join(mixed, "bucket").select("id", "class").distinct())
+    if not unsettled.isEmpty():
+        pairs = materialize(_remaining_pairs(sets.join(unsettled, "id"), similarity).join(tried, ["a", "b"], "left_anti"))
+        found = materialize(_verified(pairs, sets, similarity))
+        if not found.isEmpty():
+            classes = materialize(connected_components(links.union(found)))
     grouped = signed.join(copies, ["key1", "key2"]).select("id", "kept")
     if classes is None:
         joined = grouped.withColumn("class_id", F.col("kept"))
