@@ -124,6 +124,19 @@ def test_edit_distance_matches_its_table():
         assert edit_distance_within(pattern, text) == min(row)
 
 
+def test_items_are_found_up_to_the_edits_allowed(spark):
+    rng = random.Random(4)
+    items = [(k, " ".join("".join(rng.choices("abcdefghijklmnoprstuvw", k=rng.randint(2, 8))) for _ in range(15))) for k in range(60)]
+    docs = []
+    for k, text in items:
+        edited = list(text)
+        for place in rng.sample(range(len(text)), int(0.18 * len(text))):
+            edited[place] = "z"
+        docs.append((k, f"some words before {''.join(edited)} and some after"))
+    found = find_contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sum(r.doc_id == r.item_id for r in found.collect()) >= 57
+
+
 def test_edited_benchmark_items_are_found_and_others_are_not(spark, data_dir):
     rng = random.Random(8)
     items = spark.read.parquet(f"{data_dir}/sf0.01/benchmark.parquet")

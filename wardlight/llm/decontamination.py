@@ -15,43 +15,62 @@ from .blocks import text_blocks
 from .hashing import mix, plain_words, word_table
 
 EDITS = 0.2  # edits allowed for each character of an item
-ROUNDS = 4  # random walks
-STEPS = 36  # steps of a walk that bits are sampled from
-SAMPLES = 12
-STRIDE = 2  # words between the windows of a document
+PIECE = 64  # bytes of an item that are compared at once, one bit each
+PIECE_EDITS = 24
+SEED = 8  # bytes that stand unchanged somewhere in a long item
+STEP = 16
 GRAM = 4
 BLOCK_ITEMS = 20_000
 FILTER_BITS = 22
+CHUNK = 4096
 
 
-def random_walks(seed: int = 11) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For every round, the moves of each step by character, and the sampled steps.
+def seed_keys(plain: np.ndarray, size: int) -> np.ndarray:
+    """The ``size`` bytes from every place on, as one number."""
+    keys = np.zeros(max(len(plain) - size + 1, 0), np.uint64)
+    for k in range(size):
+        keys <<= np.uint64(8)
+        keys |= plain[k : k + len(keys)]
+    return keys
 
-    At a step the walk writes the character it stands on and moves to the next one or
-    stays, as the character and the step decide.  Two windows that differ by few edits
-    thus write strings that differ in few places.
+
+def seed_slots(keys: np.ndarray) -> np.ndarray:
+    return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - FILTER_BITS)
+
+
+def piece_distances(masks: np.ndarray, sizes: np.ndarray, plain: np.ndarray, starts: np.ndarray, columns: int) -> np.ndarray:
+    """Fewest edits between each piece and some stretch of the ``columns`` bytes from its start on.
+
+    Row i of ``masks`` has, for every byte class, the places of piece i that hold it, the
+    last at the top bit; bits below the first match anything.  All pieces move on together,
+    byte by byte, with their table columns in two bit vectors.
     """
-    rng = np.random.default_rng(seed)
-    walks = []
-    for _ in range(ROUNDS):
-        chosen = np.zeros(STEPS, bool)
-        chosen[rng.choice(STEPS, SAMPLES, replace=False)] = True
-        walks.append((rng.integers(0, 2, (STEPS, 256), dtype=np.uint8), chosen))
-    return walks
-
-
-def walk_keys(plain: np.ndarray, starts: np.ndarray, walk: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """One key of sampled characters for the window that begins at each start."""
-    moves, chosen = walk
-    at, keys = starts.astype(np.int32), np.zeros(len(starts), np.uint64)
-    for step in range(STEPS):
-        character = plain[at]
-        if chosen[step]:
-            keys *= np.uint64(0x100000001B3)
-            keys += character
-        if step < STEPS - 1:
-            at += moves[step][character]
-    return mix(keys)
+    one, top = np.uint64(1), np.uint64(63)
+    up, down = ~np.uint64(0) << (64 - sizes).astype(np.uint64), np.zeros(len(sizes), np.uint64)
+    score, best, row = sizes.copy(), sizes.copy(), np.arange(len(sizes)) * masks.shape[1]
+    flat, at, reach, right = masks.ravel(), starts.copy(), np.empty_like(up), np.empty_like(up)
+    for _ in range(columns):
+        same = flat.take(row + plain.take(at))
+        at += 1
+        np.bitwise_and(same, up, out=reach)
+        reach += up
+        reach ^= up
+        reach |= same
+        np.bitwise_and(up, reach, out=right)
+        reach |= up
+        np.invert(reach, out=reach)
+        reach |= down
+        score += (reach >> top).view(np.int64)
+        score -= (right >> top).view(np.int64)
+        np.minimum(best, score, out=best)
+        reach <<= one
+        right <<= one
+        same |= down
+        np.bitwise_and(reach, same, out=down)
+        same |= reach
+        np.invert(same, out=same)
+        np.bitwise_or(right, same, out=up)
+    return best
 
 
 def edit_distance_within(pattern: bytes, text: bytes) -> int:
@@ -82,53 +101,64 @@ def edit_distance_within(pattern: bytes, text: bytes) -> int:
 
 @dataclass
 class ItemIndex:
-    """Items as plain words, and the keys of the windows that begin at their words."""
+    """Items as plain words, their pieces, and the seeds that lead to these."""
 
     ids: list
     texts: list[bytes]
-    keys: list[np.ndarray]
-    windows: list[np.ndarray]  # item and place of every key
+    pieces: np.ndarray  # item, place in it and size of every piece
+    seeds: dict[int, tuple[np.ndarray, np.ndarray]]  # by size: sorted keys; piece and place in it
 
 
 def index_items(items: list[tuple]) -> ItemIndex:
-    """Index (id, text) pairs; items without a word are left out."""
-    table, walks = word_table(), random_walks()
+    """Index (id, text) pairs; items without a word are left out.
+
+    An item of up to 64 bytes is cut into one part more than it may have edits, so that
+    one part stands unchanged wherever the item does.  Longer ones have a seed at every byte.
+    """
     named = [(i, (t or "").encode()) for i, t in items]
     offsets = np.concatenate([[0], np.cumsum([len(t) for _, t in named])]).astype(np.int64)
-    plain, ends = plain_words(table, np.frombuffer(b"".join(t for _, t in named), np.uint8), offsets)
+    plain, _ = plain_words(word_table(), np.frombuffer(b"".join(t for _, t in named), np.uint8), offsets)
     texts = [x.strip() for x in plain.tobytes().split(b"\n")[: len(named)]]
     kept = [k for k, t in enumerate(texts) if t]
     texts = [texts[k] for k in kept]
-    joined = np.frombuffer(b"\n".join(texts) + b"\n" + bytes(STEPS), np.uint8)
-    begins = np.concatenate([[0], np.cumsum([len(t) + 1 for t in texts])]).astype(np.int64)
-    starts = np.flatnonzero(np.concatenate([[True], joined[:-1] <= 32])[: begins[-1]])
-    owner = np.searchsorted(begins, starts, "right") - 1
-    # A walk that could leave its item would write what follows the item.
-    inside = starts + STEPS <= begins[owner + 1] - 1 if len(texts) else starts < 0
-    starts, owner = starts[inside], owner[inside]
-    keys, windows = [], []
-    for walk in walks:
-        found = walk_keys(joined, starts, walk)
-        order = np.argsort(found, kind="stable")
-        keys.append(found[order])
-        windows.append(np.column_stack([owner, starts - begins[owner]])[order])
-    return ItemIndex([named[k][0] for k in kept], texts, keys, windows)
+    pieces, found = [], {}
+    for item, t in enumerate(texts):
+        most, size = int(EDITS * len(t)), min(len(t), PIECE)
+        if not most:
+            continue
+        for place in sorted({*range(0, len(t) - size, PIECE), len(t) - size}):
+            short = len(t) <= PIECE
+            length = len(t) // (most + 1) if short else SEED
+            keys = seed_keys(np.frombuffer(t[place : place + size], np.uint8), length)
+            at = np.arange(0, len(keys), length if short else 1)
+            found.setdefault(length, []).append((keys[at], np.column_stack([np.full(len(at), len(pieces)), at])))
+            pieces.append((item, place, size))
+    seeds = {}
+    for length, parts in found.items():
+        keys, places = (np.concatenate(x) for x in zip(*parts))
+        order = np.argsort(keys, kind="stable")
+        seeds[length] = keys[order], places[order]
+    return ItemIndex([named[k][0] for k in kept], texts, np.array(pieces, np.int64).reshape(-1, 3), seeds)
 
 
 class ItemFinder:
     """Finds the items of an index in blocks of texts."""
 
     def __init__(self, index: ItemIndex):
-        self.index, self.walks, self.table = index, random_walks(), word_table()
-        self.filters = []
-        for keys in index.keys:
-            bits = np.zeros(1 << FILTER_BITS, bool)
-            bits[keys >> np.uint64(64 - FILTER_BITS)] = True
-            self.filters.append(bits)
+        self.index, self.table = index, word_table()
+        self.filters = {}
+        for size, (keys, _) in index.seeds.items():
+            self.filters[size] = np.zeros(1 << FILTER_BITS, bool)
+            self.filters[size][seed_slots(keys)] = True
         self.grams = [{t[i : i + GRAM] for i in range(len(t) - GRAM + 1)} for t in index.texts]
+        self.masks = np.zeros((len(index.pieces), 64), np.uint64)
+        for k, (item, place, size) in enumerate(index.pieces.tolist()):
+            for bit, c in enumerate(index.texts[item][place : place + size]):
+                self.masks[k, c & 63] |= np.uint64(1 << bit + PIECE - size)
+            self.masks[k] |= np.uint64((1 << PIECE - size) - 1)
         self.short = ahocorasick.Automaton()
         for k, t in enumerate(index.texts):
-            if len(t) < 2 * STEPS:
+            if not int(EDITS * len(t)):
                 self.short.add_word(f" {t.decode('latin-1')} ", [*self.short.get(f" {t.decode('latin-1')} ", []), k])
         if len(self.short):
             self.short.make_automaton()
@@ -149,38 +179,49 @@ class ItemFinder:
                 self.known[item, region] = found
         return found
 
+    def candidates(self, plain: np.ndarray, ends: np.ndarray) -> list[tuple[int, int, int]]:
+        """(text, item, start) where a piece of the item stands nearly; it starts up to STEP bytes later."""
+        hits = []
+        for size, (keys, places) in self.index.seeds.items():
+            seen = seed_keys(plain, size)
+            likely = np.flatnonzero(self.filters[size][seed_slots(seen)])
+            low, high = np.searchsorted(keys, seen[likely], "left"), np.searchsorted(keys, seen[likely], "right")
+            counts = high - low
+            at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(low, counts)
+            seed = np.repeat(likely, counts)
+            piece, place = places[at].T
+            hits.append((np.searchsorted(ends, seed), piece, (seed - place) // STEP))
+        if not hits:
+            return []
+        text, piece, step = (np.concatenate(x) for x in zip(*hits))
+        order = np.lexsort((step, piece, text))
+        text, piece, step = text[order], piece[order], step[order]
+        new = np.ones(len(text), bool)
+        new[1:] = (text[1:] != text[:-1]) | (piece[1:] != piece[:-1]) | (step[1:] != step[:-1])
+        text, piece, start = text[new], piece[new], step[new] * STEP
+        item, place, size = self.index.pieces[piece].T
+        # Of the pieces of a long item, one at least has no more than its share of the edits.
+        most = np.minimum((EDITS * self.sizes[item]).astype(np.int64), PIECE_EDITS)
+        padded = np.concatenate([np.full(PIECE, 10, np.uint8), plain, np.full(4 * PIECE, 10, np.uint8)]) & 63
+        near = np.zeros(len(text), bool)
+        order = np.argsort(size + 2 * most, kind="stable")
+        for k in range(0, len(order), CHUNK):
+            part = order[k : k + CHUNK]
+            columns = int((size[part] + 2 * most[part]).max()) + STEP
+            begin = np.maximum(start[part] - most[part] + PIECE, 0)
+            near[part] = piece_distances(self.masks[piece[part]], size[part], padded, begin, columns) <= most[part]
+        return sorted(set(zip(text[near].tolist(), item[near].tolist(), (start - place)[near].tolist())))
+
     def find(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int]]:
         """(text, item, edits) of every text and item that it holds."""
         plain, ends = plain_words(self.table, data, offsets)
         begins = np.concatenate([[0], ends[:-1] + 1])
-        padded = np.concatenate([plain, np.zeros(STEPS, np.uint8)])
-        starts = (np.flatnonzero((plain[1:] > 32) & (plain[:-1] <= 32)) + 1)[::STRIDE]
         found: dict[tuple[int, int], int] = {}
-        hits = []
-        for walk, bits, keys, windows in zip(self.walks, self.filters, self.index.keys, self.index.windows):
-            seen = walk_keys(padded, starts, walk)
-            likely = np.flatnonzero(bits[seen >> np.uint64(64 - FILTER_BITS)])
-            low, high = np.searchsorted(keys, seen[likely], "left"), np.searchsorted(keys, seen[likely], "right")
-            counts = high - low
-            at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(low, counts)
-            window = np.repeat(starts[likely], counts)
-            hits.append(np.column_stack([window, windows[at]]))
-        window, item, place = np.unique(np.concatenate(hits), axis=0).T
-        text, begin = np.searchsorted(ends, window), window - place
-        order = np.lexsort((window, begin, item, text))
-        window, item, text, begin = window[order], item[order], text[order], begin[order]
-        slack = (EDITS * self.sizes[item]).astype(np.int64)
-        # An item shows in several windows that agree on where it begins; a stray phrase in one.
-        agree = (text[1:] == text[:-1]) & (item[1:] == item[:-1]) & (window[1:] != window[:-1])
-        agree &= begin[1:] - begin[:-1] <= slack[1:]
-        last = (-1, -1, 0)
-        for k in np.flatnonzero(agree):
-            where, which, start, most = int(text[k]), int(item[k]), int(begin[k]), int(slack[k])
-            if found.get((where, which)) == 0 or last == (where, which, start):
+        for where, which, start in self.candidates(plain, ends):
+            if found.get((where, which)) == 0:
                 continue
-            last = (where, which, start)
-            size = int(self.sizes[which])
-            region = plain[max(start - most, begins[where]) : min(start + size + most, ends[where])].tobytes()
+            size, most = int(self.sizes[which]), int(EDITS * self.sizes[which])
+            region = plain[max(start - most, begins[where]) : min(start + STEP + size + most, ends[where])].tobytes()
             edits = self.distance(which, region)
             if edits <= most:
                 found[where, which] = min(edits, found.get((where, which), edits))
@@ -203,10 +244,10 @@ def find_contaminated(
 
     Both are compared as lower-case words.  An item counts as held if some stretch of
     the document differs from it by at most a fifth as many edits as the item has
-    characters; items under 72 characters must stand there word by word.  Candidates
-    come from windows that begin at every other word of the document: their random-walk
-    embeddings, sampled in several rounds, are looked up among those of the items.  Where
-    two windows point to the same place of an item, its exact edit distance decides.  Items are taken in
+    characters; items under five bytes, which may have none, must stand there as words.
+    Candidates come from a few bytes that an item and the document share, at any place:
+    so few for items of up to 64 bytes that none is missed, eight for longer ones.  Each is
+    compared with a piece of the item, and then its exact edit distance decides.  Items are taken in
     blocks of bounded number, each sent to all tasks.  Null and wordless texts hold
     nothing and wordless items are held by nothing.
     """
