@@ -137,6 +137,15 @@ def test_items_are_found_up_to_the_edits_allowed(spark):
     assert sum(r.doc_id == r.item_id for r in found.collect()) >= 57
 
 
+def test_items_without_spaces_are_found_in_running_text(spark):
+    # Made-up strings of Chinese characters, not real sentences.
+    rng = random.Random(5)
+    before, item, after = ("".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(n)) for n in (50, 40, 50))
+    docs = spark.createDataFrame([(1, before + item + after), (2, before + after)], "doc_id long, text string")
+    found = find_contaminated(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert [tuple(r) for r in found.collect()] == [(1, 7, 0)]
+
+
 def test_edited_benchmark_items_are_found_and_others_are_not(spark, data_dir):
     rng = random.Random(8)
     items = spark.read.parquet(f"{data_dir}/sf0.01/benchmark.parquet")
