@@ -146,6 +146,12 @@ def test_items_without_spaces_are_found_in_running_text(spark):
     assert [tuple(r) for r in found.collect()] == [(1, 7, 0)]
 
 
+def test_short_items_may_be_edited_too(spark):
+    docs = spark.createDataFrame([(1, "Quiz: which river is the longast? Think."), (2, "Which lake is deep?")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "Which river is the longest?")], "item_id long, text string")
+    assert [tuple(r) for r in find_contaminated(docs, items).collect()] == [(1, 7, 1)]
+
+
 def test_edited_benchmark_items_are_found_and_others_are_not(spark, data_dir):
     rng = random.Random(8)
     items = spark.read.parquet(f"{data_dir}/sf0.01/benchmark.parquet")
