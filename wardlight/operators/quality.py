@@ -119,17 +119,18 @@ def drop_all_duplicates(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     keys.  NULL key parts match each other, so repeated rows with a missing
     key part are removed too.
     """
-    repeated = (
-        df.groupBy(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)])
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > 1)
-        .drop("_rows")
-    )
-    cond = None
-    for i, k in enumerate(keys):
-        part = df[k].eqNullSafe(repeated[f"_key{i}"])
-        cond = part if cond is None else cond & part
-    return df.join(repeated, cond, "left_anti")
+    return _by_repeated_key(df, keys, "left_anti")
+
+
+def keep_all_duplicates(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that ``drop_all_duplicates`` removes: every copy of a repeated key."""
+    return _by_repeated_key(df, keys, "left_semi")
+
+
+def _by_repeated_key(df: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    repeated = duplicated_keys(df, keys).select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)])
+    same = [df[k].eqNullSafe(repeated[f"_key{i}"]) for i, k in enumerate(keys)]
+    return df.join(repeated, same, how)
 
 
 def exclusion_funnel(

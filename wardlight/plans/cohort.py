@@ -26,6 +26,7 @@ from wardlight.operators.quality import (
     event_order_check,
     exclusion_funnel,
     first_failed_rule,
+    keep_all_duplicates,
 )
 from wardlight.sources.readers import read_table
 from wardlight.sources.store import stored_table
@@ -155,7 +156,7 @@ def cohort_from_source(spark: SparkSession, source_dir: str, rebuild: bool = Fal
     return stored_table(
         spark, "cohort", [source],
         lambda: build_cohort(read_table(spark, source_dir, "admissions")),
-        partition_by=["hospital_code"], rebuild=rebuild,
+        partition_by="hospital_code", rebuild=rebuild,
     )
 
 
@@ -190,13 +191,10 @@ def with_broken_rules(raw: DataFrame) -> DataFrame:
     timed = with_timeline(raw)
     numbers = F.array(*[F.when(cond, n) for n, _, cond in exclusion_rules() if cond is not None])
     rows = timed.withColumn("broken_rules", F.filter(numbers, lambda n: n.isNotNull()))
-    visit = ["patient_id", "arrival_day"]
     sound = F.size("broken_rules") == 0
-    repeated = rows.where(sound).groupBy(*visit).count().where("count > 1").drop("count")
-    left_out = rows.where(~sound).unionByName(
-        rows.where(sound).join(repeated, visit, "left_semi").withColumn(
-            "broken_rules", F.array(F.lit(DEDUP_RULE))))
-    return left_out
+    repeated = keep_all_duplicates(rows.where(sound), ["patient_id", "arrival_day"])
+    return rows.where(~sound).unionByName(
+        repeated.withColumn("broken_rules", F.array(F.lit(DEDUP_RULE))))
 
 
 def excluded_records_query(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -41,7 +41,9 @@ def readmissions(cohort: DataFrame) -> DataFrame:
     stays = cohort.where(survived() & left.between(F.col("arrival_date"), F.lit(LAST_DISCHARGE)))
     back = F.exists("arrivals", lambda day: (day != F.col("arrival_date"))
                     & day.between(left, F.date_add(left, RETURN_DAYS)))
-    stays = stays.join(arrivals, "patient_id").select(*UNIT_GRAIN, back.alias("back"))
+    # A stay whose patient isn't known counts, but nobody can be seen to come back.
+    stays = stays.join(arrivals, "patient_id", "left").select(
+        *UNIT_GRAIN, F.coalesce(back, F.lit(False)).alias("back"))
     counts = unit_counts(stays, UNITS, [F.lit("stays").alias("kind")], {"readmitted": F.col("back")},
                          country_nulls=True).withColumnRenamed("n", "stays")
     full = fill_declared(counts, report_units(cohort, UNITS, country_nulls=True), ["level", "unit"],

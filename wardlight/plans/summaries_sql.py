@@ -400,7 +400,9 @@ SELECT g.event, g.bin, g.bin * 60 AS lower_min, (g.bin + 1) * 60 AS upper_min,
 FROM grid g LEFT JOIN binned b USING (event, bin) GROUP BY ALL
 """
 
-_ANY8 = "(" + " OR ".join(f"coalesce({f} = 1, false)" for f in _FLAGS) + ")"
+_ELEMENTS = ["el_inhaler", "el_medication", "el_adherence", "el_action_plan", "el_triggers",
+             "el_tobacco", "el_community", "el_specialist"]
+_ANY8 = "(" + " OR ".join(f"coalesce({f} = 1, false)" for f in _ELEMENTS) + ")"
 _NONE1 = "coalesce(el_none = 1, false)"
 _KINDS = {
     "any_flag": _ANY8,

@@ -49,19 +49,21 @@ def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     return hashlib.sha1(f"{code_fingerprint()} {tuple(map(str, row))}".encode()).hexdigest()[:20]
 
 
-def _latest_build(spark: SparkSession, location: str) -> str | None:
-    """The folder of the latest complete build at ``location``."""
+def _latest_build(spark: SparkSession, location: str) -> tuple[str, StructType] | None:
+    """Folder and schema of the latest complete build at ``location``.
+
+    A build's schema is written after its data, so a schema file marks a complete build.
+    """
     try:
-        marks = spark.read.format("binaryFile").load(posixpath.join(location, "data-*", "_SUCCESS"))
-        latest = marks.select("path").orderBy(F.desc("modificationTime"), "path").first()
+        marks = spark.read.text(posixpath.join(location, "schema-*"))
+        latest = marks.select("value", "_metadata.file_path").orderBy(
+            F.desc("_metadata.file_modification_time"), "_metadata.file_path").first()
     except AnalysisException:
         return None
-    return posixpath.dirname(latest.path) if latest else None
-
-
-def _schema_path(build: str) -> str:
-    folder, name = posixpath.split(build)
-    return posixpath.join(folder, name.replace("data-", "schema-", 1))
+    if latest is None:
+        return None
+    name = posixpath.basename(posixpath.dirname(latest.file_path)).replace("schema-", "data-", 1)
+    return posixpath.join(location, name), StructType.fromJson(json.loads(latest.value))
 
 
 def stored_table(
@@ -69,27 +71,32 @@ def stored_table(
     name: str,
     inputs: Sequence[str],
     build: Callable[[], DataFrame],
-    partition_by: Sequence[str] | None = None,
+    partition_by: str | None = None,
     rebuild: bool = False,
 ) -> DataFrame:
     """Return the table ``name`` built from ``inputs``, writing it only if needed.
 
     ``build`` returns the (lazy) DataFrame to store; it is not called when a
     complete copy exists.  With ``rebuild`` a new copy is always written.
-    The schema is kept beside the data, so partition columns are read back
-    with their declared types.
+    Folders are named by a copy of the column ``partition_by``: folder names
+    can't tell blank values from missing ones, but the column itself can.
     """
     location = table_path(spark, "store", name, input_fingerprint(spark, inputs))
     found = None if rebuild else _latest_build(spark, location)
     if found:
-        text = "".join(r.value for r in spark.read.text(_schema_path(found)).collect())
-        return spark.read.schema(StructType.fromJson(json.loads(text))).parquet(found)
+        path, schema = found
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
     df = build()
-    new = posixpath.join(location, f"data-{uuid.uuid4().hex}")
-    schema = spark.createDataFrame([(df.schema.json(),)], "value string")
-    schema.coalesce(1).write.text(_schema_path(new))
-    # Rebalance lets adaptive execution merge small partitions and split a
-    # very large one before writing partition folders.
-    writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else df.write
-    writer.parquet(new)
-    return spark.read.schema(df.schema).parquet(new)
+    new = uuid.uuid4().hex
+    path = posixpath.join(location, f"data-{new}")
+    if partition_by:
+        folder = f"by_{partition_by}"
+        # Rebalance lets adaptive execution merge small partitions and split a
+        # very large one before writing partition folders.
+        rows = df.withColumn(folder, F.col(partition_by)).hint("rebalance", folder)
+        rows.write.partitionBy(folder).parquet(path)
+    else:
+        df.write.parquet(path)
+    mark = spark.createDataFrame([(df.schema.json(),)], "value string")
+    mark.coalesce(1).write.text(posixpath.join(location, f"schema-{new}"))
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
