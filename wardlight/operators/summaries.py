@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.numeric import rounded_percent
+from wardlight.operators.keys import running_totals
 from wardlight.session import materialize
 
 ALL_UNIT = "All"
@@ -272,20 +273,15 @@ def quantiles_of_counts(
 
     The same result as ``percentile(value, p, freq)``: position ``(n - 1) p``
     between the order statistics at its floor and ceiling, interpolated as
-    Spark does.  A running count over each group's values (a window, which
-    sorts and spills) finds the order statistics, so no task holds a group's
-    distinct values in memory.  NULL values and zero counts are ignored; a
-    group without values has ``n = 0`` and NULL quantiles.  Returns
-    ``(*group_cols, n, *names)``.
+    Spark does.  A running count over the values finds the order statistics; ranges of
+    values are counted side by side, so no task holds all values of a group.  NULL values
+    and zero counts are ignored; a group without values has ``n = 0`` and NULL quantiles.
+    ``counts`` has one row per group and value.  Returns ``(*group_cols, n, *names)``.
     """
     v = F.col("_v")
-    weight = F.when(v.isNotNull(), F.col("_f")).otherwise(F.lit(0))
-    whole = Window.partitionBy(*group_cols)
-    running = whole.orderBy(v.asc_nulls_first()).rowsBetween(Window.unboundedPreceding,
-                                                             Window.currentRow)
-    ranked = counts.select(*group_cols, F.col(value).cast("double").alias("_v"),
-                           F.col(freq).alias("_f")).withColumns(
-        {"_cum": F.sum(weight).over(running), "_n": F.sum(weight).over(whole)})
+    weighed = counts.select(*group_cols, F.col(value).cast("double").alias("_v"),
+                            F.when(F.col(value).isNotNull(), F.col(freq)).otherwise(F.lit(0)).alias("_f"))
+    ranked = running_totals(weighed, group_cols, "_v", "_f", "_cum", "_n")
     n, cum = F.col("_n"), F.col("_cum")
     aggs = [F.max(n).alias("n")]
     for p, name in zip(probabilities, names):

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlight.functions.temporal import (
@@ -29,7 +30,8 @@ from wardlight.operators.quality import (
     keep_all_duplicates,
 )
 from wardlight.sources.readers import read_table
-from wardlight.sources.store import stored_table
+from wardlight.sources.sinks import table_path
+from wardlight.sources.store import delivery_of, input_fingerprint, load_deliveries, stored_table, write_build
 
 # The audit period: arrivals from 1 November 2018 to 31 March 2019 inclusive.
 PERIOD_START = dt.date(2018, 11, 1)
@@ -146,6 +148,33 @@ def build_cohort(raw: DataFrame) -> DataFrame:
     return drop_all_duplicates(field_rule_survivors(raw), VISIT_KEYS)
 
 
+def survivors_by_delivery(spark: SparkSession, location: str, submissions: DataFrame) -> DataFrame:
+    """Typed rows that pass rules 1-19, kept at ``location`` and extended by new deliveries.
+
+    Only the submissions of new deliveries are parsed.  Visits repeated across deliveries
+    are still all here; ``drop_all_duplicates`` gives the cohort.
+    """
+    return load_deliveries(spark, location, submissions, lambda rows, _: field_rule_survivors(rows))
+
+
+def refresh_cohort(spark: SparkSession, location: str, submissions: DataFrame) -> DataFrame:
+    """The cohort of all deliveries so far, of which ``submissions`` may bring new ones.
+
+    It equals the cohort built from all submissions at once: a new record that repeats an
+    old visit takes the old one out too.  A new copy is kept at ``location``.
+    """
+    survivors = survivors_by_delivery(spark, posixpath.join(location, "survivors"), submissions)
+    cohort = drop_all_duplicates(survivors, VISIT_KEYS)
+    return write_build(cohort, posixpath.join(location, "cohort"), partition_by="hospital_code").read(spark)
+
+
+def survivors_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed rows of the extract under ``source_dir`` that pass rules 1-19, parsed once."""
+    source = os.path.join(source_dir, "admissions.parquet")
+    return stored_table(spark, "survivors", [source],
+                        lambda: field_rule_survivors(read_table(spark, source_dir, "admissions")))
+
+
 def cohort_from_source(spark: SparkSession, source_dir: str, rebuild: bool = False) -> DataFrame:
     """The cohort of the extract under ``source_dir``, kept as a stored table.
 
@@ -155,7 +184,7 @@ def cohort_from_source(spark: SparkSession, source_dir: str, rebuild: bool = Fal
     source = os.path.join(source_dir, "admissions.parquet")
     return stored_table(
         spark, "cohort", [source],
-        lambda: build_cohort(read_table(spark, source_dir, "admissions")),
+        lambda: drop_all_duplicates(survivors_from_source(spark, source_dir), VISIT_KEYS),
         partition_by="hospital_code", rebuild=rebuild,
     )
 
@@ -197,6 +226,40 @@ def with_broken_rules(raw: DataFrame) -> DataFrame:
         repeated.withColumn("broken_rules", F.array(F.lit(DEDUP_RULE))))
 
 
+def cohort_changes(survivors: DataFrame, submissions: DataFrame) -> DataFrame:
+    """How each monthly delivery changed the cohort, one row per delivery.
+
+    A visit joins the cohort with its first delivery if that brings a single row for it,
+    and leaves with the next delivery that brings another.  It never comes back, so two
+    months per visit tell everything.
+    """
+    monthly = survivors.groupBy(*VISIT_KEYS, delivery_of().alias("month")).count()
+    visits = monthly.groupBy(*VISIT_KEYS).agg(F.sort_array(F.collect_list(F.struct("month", "count"))).alias("m"))
+    changes = visits.where("m[0].count = 1").select(F.inline(F.array(
+        F.struct(F.col("m")[0]["month"].alias("delivery"), F.lit(1).alias("change")),
+        F.struct(F.get("m", F.lit(1))["month"].alias("delivery"), F.lit(-1).alias("change")))))
+    per_month = changes.groupBy("delivery").agg(F.count_if(F.col("change") == 1).alias("added"),
+                                                F.count_if(F.col("change") == -1).alias("removed"))
+    received = submissions.groupBy(delivery_of().alias("delivery")).agg(F.count(F.lit(1)).alias("received"))
+    # One row per month, so the running size takes a single small task.
+    upto = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return received.join(per_month, "delivery", "left").fillna(0, ["added", "removed"]).withColumn(
+        "cohort", F.sum(F.col("added") - F.col("removed")).over(upto))
+
+
+def cohort_by_delivery_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Admissions that each monthly delivery added to the cohort and took out of it.
+
+    The up-to-date cohort is kept as a table as well (``refresh_cohort``).
+    """
+    submissions = read_table(spark, source_dir, "admissions")
+    source = input_fingerprint(spark, [os.path.join(source_dir, "admissions.parquet")])
+    location = table_path(spark, "deliveries", source)
+    refresh_cohort(spark, location, submissions)
+    survivors = survivors_by_delivery(spark, posixpath.join(location, "survivors"), submissions)
+    return cohort_changes(survivors, submissions)
+
+
 def excluded_records_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Submissions left out of the cohort and the rules they break, for correction.
 
@@ -214,7 +277,7 @@ def excluded_records_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repeated_visit_keys_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Patient and arrival-date pairs held by several rows that pass rules 1-19."""
-    survivors = field_rule_survivors(read_table(spark, source_dir, "admissions"))
+    survivors = survivors_from_source(spark, source_dir)
     return (
         survivors.groupBy(*VISIT_KEYS)
         .agg(

@@ -188,3 +188,28 @@ SELECT record_id, submitted_at, min(hospital_code) AS hospital_code, count(*) AS
   min(broken_rules)[1] AS first_rule, min(broken_rules) AS broken_rules
 FROM excluded GROUP BY record_id, submitted_at
 """
+
+COHORT_BY_DELIVERY_SQL = f"""
+WITH {COHORT_CTES},
+months AS (
+  SELECT date_trunc('month', submitted_at)::DATE AS delivery, count(*) AS received FROM admissions GROUP BY 1
+),
+-- The cohort after every delivery, worked out from scratch each time.
+states AS (
+  SELECT delivery, record_id, submitted_at FROM (
+    SELECT m.delivery, s.record_id, s.submitted_at,
+      count(*) OVER (PARTITION BY m.delivery, s.patient_id, s.arrival_day) AS n
+    FROM months m JOIN survivors s ON s.submitted_at < m.delivery + INTERVAL 1 MONTH
+  ) WHERE n = 1
+),
+steps AS (SELECT delivery, lag(delivery) OVER (ORDER BY delivery) AS before, received FROM months)
+SELECT t.delivery, t.received,
+  (SELECT count(*) FROM states n WHERE n.delivery = t.delivery AND NOT EXISTS (
+     SELECT 1 FROM states o WHERE o.delivery = t.before AND o.record_id = n.record_id
+       AND o.submitted_at = n.submitted_at)) AS added,
+  (SELECT count(*) FROM states o WHERE o.delivery = t.before AND NOT EXISTS (
+     SELECT 1 FROM states n WHERE n.delivery = t.delivery AND o.record_id = n.record_id
+       AND o.submitted_at = n.submitted_at)) AS removed,
+  (SELECT count(*) FROM states n WHERE n.delivery = t.delivery) AS cohort
+FROM steps t
+"""

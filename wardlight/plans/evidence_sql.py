@@ -62,3 +62,34 @@ terms AS (
 )
 SELECT term, estimate, exp(estimate) AS odds_ratio FROM terms
 """
+
+_CHART = "\n  UNION ALL ".join(
+    f"SELECT '{name}' AS treatment, country, greatest({delay}, 0) AS minutes, {end} AS last FROM analysis "
+    f"WHERE {delay} IS NOT NULL AND country IN ('England', 'Wales')"
+    for name, delay, end in [("pef", "pef_min", 2880), ("steroids", "steroids_min", 2880),
+                             ("agonist", "agonist_min", 720)]
+)
+
+TREATMENT_TIME_CHART_SQL = f"""
+WITH {ANALYSIS_CTES},
+delays AS (
+  {_CHART}
+),
+units AS (SELECT *, country AS unit FROM delays UNION ALL SELECT *, 'All' FROM delays),
+counts AS (SELECT treatment, unit, last, CAST(minutes AS BIGINT) AS minutes, count(*) AS events
+           FROM units GROUP BY ALL),
+risk AS (
+  SELECT *, sum(events) OVER (PARTITION BY treatment, unit ORDER BY minutes DESC) AS at_risk FROM counts
+),
+running AS (
+  SELECT *, bool_or(at_risk = events) OVER w AS done,
+    exp(sum(CASE WHEN at_risk > events THEN ln(1 - events / at_risk) END) OVER w) AS s,
+    sqrt(sum(CASE WHEN at_risk > events THEN events / (at_risk * (at_risk - events)) END) OVER w) AS v
+  FROM risk WINDOW w AS (PARTITION BY treatment, unit ORDER BY minutes)
+)
+SELECT treatment, unit, minutes, CAST(at_risk AS BIGINT) AS at_risk, events,
+  CASE WHEN done THEN 100.0 ELSE 100 * (1 - s) END AS percent,
+  CASE WHEN NOT done THEN 100 * (1 - least(1, s * exp(1.959964 * v))) END AS lower,
+  CASE WHEN NOT done THEN 100 * (1 - s * exp(-1.959964 * v)) END AS upper
+FROM running WHERE minutes <= last
+"""
