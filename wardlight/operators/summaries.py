@@ -144,6 +144,13 @@ def declared_levels(spark, schema: str, rows) -> DataFrame:
     return spark.createDataFrame(list(rows), schema)
 
 
+def _with_missing_level(columns: dict[str, Column], missing: str | None) -> dict[str, Column]:
+    """The same columns with missing values as a level of their own, if it has a name."""
+    if missing is None:
+        return columns
+    return {k: F.coalesce(v.cast("string"), F.lit(missing)) for k, v in columns.items()}
+
+
 def frequency_table(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -152,16 +159,17 @@ def frequency_table(
     key_col: str = "column",
     level_col: str = "level",
     digits: int = 1,
+    missing: str | None = None,
 ) -> DataFrame:
     """Counts and percents of each level of many categorical columns at once.
 
     ``columns`` maps names to expressions; a NULL value is missing and left
-    out of the denominator.  Levels are those declared in ``levels``
+    out of the denominator, unless ``missing`` names a level for it.  Levels are those declared in ``levels``
     (``key_col``, ``level_col``) or, by default, every level seen for that
     column in ``df``.  Returns ``(*group_cols, key_col, level_col, n,
     denominator, percent)`` with percent rounded half to even.
     """
-    long = melt(df, group_cols, columns, key_col, level_col)
+    long = melt(df, group_cols, _with_missing_level(columns, missing), key_col, level_col)
     counts = long.groupBy(*group_cols, key_col, level_col).agg(F.count(F.lit(1)).alias("n"))
     return counts_to_frequencies(counts, group_cols, key_col, level_col, levels, digits)
 
@@ -190,6 +198,7 @@ def unit_frequencies(
     key_col: str = "column",
     level_col: str = "level",
     digits: int = 1,
+    missing: str | None = None,
 ) -> DataFrame:
     """Frequencies for report units, counted once per hospital and rolled up.
 
@@ -197,9 +206,9 @@ def unit_frequencies(
     (partial counts are combined map-side), and only that small count table
     is repeated for the country and whole-audit units.  Returns ``(level,
     unit, key_col, level_col, n, denominator, percent)``; the unit level
-    column is named ``unit_level``.
+    column is named ``unit_level``.  ``missing`` is as in ``frequency_table``.
     """
-    long = melt(df, UNIT_GRAIN, columns, "_key", "_lvl")
+    long = melt(df, UNIT_GRAIN, _with_missing_level(columns, missing), "_key", "_lvl")
     counts = unit_counts(long, levels, ["_key", "_lvl"]).select(
         F.col("level").alias("unit_level"), "unit", F.col("_key").alias(key_col),
         F.col("_lvl").alias(level_col), "n")
@@ -392,8 +401,14 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Co
 
 
 def crosstab(df: DataFrame, group_cols: Sequence[str], row: str, col: str,
-             row_levels: Sequence[str], col_levels: Sequence[str]) -> DataFrame:
-    """Dense two-way counts per group over declared levels; other values are left out."""
+             row_levels: Sequence[str], col_levels: Sequence[str], missing: str | None = None) -> DataFrame:
+    """Dense two-way counts per group over declared levels; other values are left out.
+
+    Missing values are left out as well, unless ``missing`` names a level for them.
+    """
+    if missing is not None:
+        df = df.withColumns(_with_missing_level({row: F.col(row), col: F.col(col)}, missing))
+        row_levels, col_levels = [*row_levels, missing], [*col_levels, missing]
     rows = df.where(F.col(row).isin(list(row_levels)) & F.col(col).isin(list(col_levels)))
     counts = rows.groupBy(*group_cols, row, col).agg(F.count(F.lit(1)).alias("n"))
     cells = [(r, c) for r in row_levels for c in col_levels]

@@ -33,6 +33,11 @@ from wardlight.plans.measures import (
     survived,
 )
 from wardlight.plans.summaries import (
+    BUNDLE_LEVELS,
+    DISCHARGE_LEVELS,
+    EXPOSURE_LEVELS,
+    OUTCOME_LEVELS,
+    SLOTS,
     arrival_grid,
     category_columns,
     discharge_by_review,
@@ -78,6 +83,53 @@ SECTIONS = {
 }
 SECTION_OF = {m: s for s, ms in SECTIONS.items() for m in ms}
 
+# Answers that the entry form offers, in report order.  Any other answer is reported
+# together with the rest as ``OTHER``, so that it counts without adding a column.
+ANSWERS = {
+    "gender": ["Female", "Male", "Transgender", "Not recorded"],
+    "smoking": ["Never smoked", "Ex-smoker", "Current smoker", "Not recorded"],
+    "life_status": ["Alive", "Died as inpatient"],
+    "spo2_on_oxygen": ["Yes", "No"],
+    "pef_status": ["Yes", "Not recorded", "Patient too unwell"],
+    "review": ["Yes", "No"],
+    "oxygen": ["Prescribed,Administered", "Prescribed", "No"],
+    "steroids": ["Yes", "Not administered", "Not recorded"],
+    "agonist": ["Yes", "Not administered", "Not recorded"],
+    "bundle": BUNDLE_LEVELS,
+    "inhaled_steroids": ["Yes", "No"],
+    "oral_steroids": ["Yes", "No"],
+    "repeat_courses": ["Yes", "No", "Not known"],
+    "referred": ["Yes", "No"],
+}
+OTHER = "Other answer"
+YES_NO = ["yes", "no"]
+QUINTILES = ["england_quintile", "wales_quintile", "scotland_quintile"]
+
+# Levels of every frequency table in the reports.
+LEVELS = {k: [*v, OTHER] for k, v in ANSWERS.items()} | {
+    "pef_band": ["<75", ">=75"], "discharge_weekday": WEEKDAYS, "severity4": SEVERITY_LEVELS,
+} | {q: ["1", "2", "3", "4", "5"] for q in QUINTILES} | {
+    f: ["0", "1"] for f in [*REPORTED_ELEMENTS, "good_practice_care"]} | {
+    m: YES_NO for m in ["spo2_recorded", "best_pef_recorded", "tobacco_addressed", "predicted_recorded",
+                        "baseline_recorded", "referred_after_repeat", "pef_1h", "pef_4h", "steroids_1h",
+                        "steroids_4h", "agonist_1h", "agonist_4h", "review_24h"]}
+
+# Levels of the two-way tables: first those that go across, then those that go down.
+_SLOT_NAMES = [str(s) for s in SLOTS]
+TWO_WAY = {
+    "arrivals": (WEEKDAYS, _SLOT_NAMES), "pef_recorded": (WEEKDAYS, _SLOT_NAMES),
+    "steroids_4h_rate": (WEEKDAYS, _SLOT_NAMES), "weekday_bundle": (BUNDLE_LEVELS, WEEKDAYS),
+    "severity_review": (["Yes", "No", "Total"], [*SEVERITY_LEVELS, "Total"]),
+} | {
+    f"outcome_by_care|{o}|{e}": (across, down)
+    for o, down in OUTCOME_LEVELS.items() for e, across in EXPOSURE_LEVELS.items()
+} | {
+    f"discharge_by_review|{v}": (["Yes", "No"], down) for v, down in DISCHARGE_LEVELS.items()
+}
+
+# Measures that only the national report has.
+NATIONAL_ONLY = {"admissions_per_hospital", *SECTIONS[11]}
+
 
 def _unit_level(unit_col="unit"):
     return F.when(c(unit_col) == "All", F.lit("all")).otherwise(F.lit("country"))
@@ -93,21 +145,20 @@ def _tag(df: DataFrame, kind: str) -> DataFrame:
 def _frequency_long(analysis: DataFrame, levels) -> DataFrame:
     cats = category_columns()
     columns = {k: v for k, v in cats.items() if k in SECTION_OF}
-    for q in ["england_quintile", "wales_quintile", "scotland_quintile"]:
+    for m, answers in ANSWERS.items():
+        columns[m] = F.when(columns[m].isin(answers), columns[m]).when(columns[m].isNotNull(), OTHER)
+    for q in QUINTILES:
         columns[q] = c(q).cast("string")
     for f in REPORTED_ELEMENTS:
         columns[f] = F.when(survived() & c(f).isin(0, 1), c(f).cast("string"))
     for recorded in ["spo2", "best_pef"]:
         columns[f"{recorded}_recorded"] = F.when(c(recorded).isNotNull(), "yes").otherwise("no")
-    freq = unit_frequencies(analysis, levels, columns, key_col="measure", level_col="row_level")
     renamed = {"referred": "referred_after_repeat"}
-    ecols = {renamed.get(k, k): F.when(e, v) for k, (e, v) in eligible_measures().items()}
-    spark = analysis.sparkSession
-    elevels = spark.createDataFrame([(m, lv) for m in ecols for lv in ("yes", "no")],
-                                    "measure string, row_level string")
-    efreq = unit_frequencies(analysis, levels, ecols, elevels, key_col="measure",
-                             level_col="row_level")
-    return _tag(freq.unionByName(efreq), "frequency")
+    columns |= {renamed.get(k, k): F.when(e, v) for k, (e, v) in eligible_measures().items()}
+    declared = analysis.sparkSession.createDataFrame(
+        [(m, lv) for m in columns for lv in LEVELS[m]], "measure string, row_level string")
+    return _tag(unit_frequencies(analysis, levels, columns, declared, key_col="measure",
+                                 level_col="row_level"), "frequency")
 
 
 def _quartile_long(analysis: DataFrame, levels) -> DataFrame:
@@ -123,7 +174,7 @@ def _quartile_long(analysis: DataFrame, levels) -> DataFrame:
 def _hospital_size_long(analysis: DataFrame) -> DataFrame:
     from wardlight.plans.benchmark import hospital_size_quartiles
 
-    q = hospital_size_quartiles(analysis)
+    q = hospital_size_quartiles(analysis, interpolated=True)
     return _tag(q.select(_unit_level().alias("unit_level"), "unit",
                          F.lit("admissions_per_hospital").alias("measure"),
                          c("hospitals").alias("n"), "q1", "median", "q3"), "quartiles")
@@ -208,9 +259,6 @@ def report_measures_long_query(spark: SparkSession, source_dir: str) -> DataFram
 
 # ------------------------------------------------------------------ widening
 
-_WEEKDAY_INDEX = {d: i for i, d in enumerate(WEEKDAYS)}
-
-
 def _cells(long: DataFrame) -> DataFrame:
     """One row per unit and export column: ``(unit_level, unit, name, value, order...)``."""
     m, r, k = c("measure"), c("row_level"), c("col_level")
@@ -243,43 +291,35 @@ def _cells(long: DataFrame) -> DataFrame:
                        "col_level", F.inline(entries))
 
 
-def _column_order(cells: DataFrame) -> list[tuple[str, str]]:
-    """Export column names in layout order, with their kind of value.
-
-    The distinct names form the report's schema (hundreds of entries), so
-    they are brought to the driver to fix the column order.
-    """
-    rows = cells.select("name", "section", "measure", "kind", "row_level", "col_level",
-                        "part").distinct().collect()
-
-    def level_key(v):
-        if v is None:
-            return (0, 0, "")
-        if v in _WEEKDAY_INDEX:
-            return (1, _WEEKDAY_INDEX[v], v)
-        if v in SEVERITY_LEVELS + ["Total"]:
-            return (1, (SEVERITY_LEVELS + ["Total"]).index(v), v)
-        if v.isdigit():
-            return (2, int(v), v)
-        return (3, 0, v)
-
-    def measure_key(m):
-        base = m.split("|")[0]
-        ms = SECTIONS.get(SECTION_OF.get(base, 99), [])
-        return (ms.index(base) if base in ms else 99, m)
-
-    def key(r):
-        grid = r.kind in ("grid", "crosstab")
-        first, second = (r.col_level, r.row_level) if grid else (r.row_level, r.col_level)
-        return (r.section, measure_key(r.measure), level_key(first), level_key(second), r.part)
-
-    ordered, seen = [], set()
-    for r in sorted(rows, key=key):
-        if r.name not in seen:
-            seen.add(r.name)
-            is_count = r.name.endswith(("_n", "_N")) and not r.name.endswith("_lo_quart")
-            ordered.append((r.name, "bigint" if is_count else "double"))
-    return ordered
+def report_columns(national: bool) -> dict[str, str]:
+    """Names and types of the export columns, in layout order, whatever the data hold."""
+    columns = {}
+
+    def add(count: str, *values: str) -> None:
+        columns[count] = "bigint"
+        columns.update(dict.fromkeys(values, "double"))
+
+    def add_quartiles(name: str) -> None:
+        add(f"{name}_n", f"{name}_median", f"{name}_lo_quart", f"{name}_hi_quart")
+
+    measures = [m for section in SECTIONS.values() for m in section if national or m not in NATIONAL_ONLY]
+    for measure in measures:
+        tables = {k: v for k, v in TWO_WAY.items() if k.split("|")[0] == measure}
+        if measure == "review_hours_by_severity":
+            for severity in SEVERITY_LEVELS:
+                add_quartiles(f"{measure}_{severity}")
+        elif measure in LEVELS:
+            columns[f"{measure}_N"] = "bigint"
+            for level in LEVELS[measure]:
+                add(f"{measure}_{level}_n", f"{measure}_{level}_perc")
+        elif not tables:
+            add_quartiles(measure)
+        for table, (across, down) in tables.items():
+            for col in across:
+                for row in down:
+                    name = f"{col}_with_{row}_{table.replace('|', '_')}"
+                    add(f"{name}_n", f"{name}_perc")
+    return columns
 
 
 # How the published template words some answers.
@@ -288,18 +328,16 @@ PUBLISHED = {"Died as inpatient": "died", "Patient too unwell": "unwell"}
 HEADER_COLUMNS = ["hospital_code", "hospital_name", "trust_code", "trust_name", "cases_n"]
 
 
-def widen_report(long: DataFrame, labels: DataFrame) -> DataFrame:
+def widen_report(long: DataFrame, labels: DataFrame, national: bool = True) -> DataFrame:
     """The export layout: one row per unit, labels first, then every measure column.
 
     ``labels`` gives ``(unit_level, unit, hospital_code, hospital_name,
-    trust_code, trust_name, cases_n)`` per unit.  The cells are checkpointed
-    once (their size follows units times measures, not admissions) and read
-    both to fix the column order and to fill the columns.
+    trust_code, trust_name, cases_n)`` per unit.  ``national`` adds the measures that
+    only the whole audit and countries have.
     """
-    cells = materialize(_cells(long))
-    order = _column_order(cells)
+    columns = report_columns(national)
     keys = ["unit_level", "unit"]
-    return widen(cells, keys, "name", "value", [n for n, _ in order], dict(order),
+    return widen(_cells(long), keys, "name", "value", list(columns), columns,
                  head=labels.select(*keys, *HEADER_COLUMNS))
 
 
@@ -347,7 +385,7 @@ def build_reports(analysis: DataFrame, exclude: list[str] | None = None,
     if exclude:
         hospital_long = hospital_long.where(~c("unit").isin(list(exclude)))
         hospital_labels = hospital_labels.where(~c("unit").isin(list(exclude)))
-    hospital = widen_report(hospital_long, hospital_labels)
+    hospital = widen_report(hospital_long, hospital_labels, national=False)
     return conform_columns(national), conform_columns(hospital)
 
 
@@ -362,7 +400,7 @@ def hospital_report_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """One wide row per hospital, for feedback to each hospital."""
     analysis = analysis_from_source(spark, source_dir)
     long = _slice(measures_long_from_source(spark, source_dir), False, True)
-    return conform_columns(widen_report(long, _labels(analysis, False, True)))
+    return conform_columns(widen_report(long, _labels(analysis, False, True), national=False))
 
 
 def stack_reports_query(spark: SparkSession, source_dir: str) -> DataFrame:

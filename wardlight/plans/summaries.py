@@ -91,6 +91,24 @@ def category_frequencies_query(spark: SparkSession, source_dir: str) -> DataFram
     return category_frequencies(analysis_from_source(spark, source_dir))
 
 
+MISSING = "(missing)"
+
+
+def answer_levels(analysis: DataFrame) -> DataFrame:
+    """Frequency tables of the categorical answers with missing ones as a level.
+
+    Every admission counts in every table, so answers that are missing more often in one
+    country than in another stand out.
+    """
+    freq = unit_frequencies(analysis, ALL_AND_COUNTRIES, category_columns(), missing=MISSING)
+    return freq.select("unit", "column", "level", "n", "denominator", "percent")
+
+
+def answer_levels_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Answers to each question as shares of all admissions, missing ones included."""
+    return answer_levels(analysis_from_source(spark, source_dir))
+
+
 def _yes_no(flag):
     return F.when(flag, F.lit("yes")).when(~flag, F.lit("no"))
 
@@ -313,16 +331,22 @@ def outcome_by_care_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return outcome_by_care(analysis_from_source(spark, source_dir))
 
 
+# Elements compared side by side between reviewed and not reviewed survivors.
+COMPARED_ELEMENTS = ["el_inhaler", "el_medication", "el_adherence", "el_action_plan",
+                     "el_triggers", "el_community", "el_specialist", "el_none"]
+
+# Levels of the discharge answers compared by review.
+DISCHARGE_LEVELS = {"tobacco_addressed": ["0", "1"], "bundle": BUNDLE_LEVELS} | {
+    flag: ["0", "1"] for flag in COMPARED_ELEMENTS}
+
+
 def discharge_variables():
     """Discharge care answers compared by review: ``name -> (value, levels)``."""
-    out = {
-        "tobacco_addressed": (_text_flag(c("tobacco_addressed")), ["0", "1"]),
-        "bundle": (F.when(c("bundle").isin(BUNDLE_LEVELS), c("bundle")), BUNDLE_LEVELS),
-    }
-    for flag in COMPARED_ELEMENTS:
-        value = F.when(survived() & c(flag).isin(0, 1), c(flag).cast("string"))
-        out[flag] = (value, ["0", "1"])
-    return out
+    values = {
+        "tobacco_addressed": _text_flag(c("tobacco_addressed")),
+        "bundle": F.when(c("bundle").isin(BUNDLE_LEVELS), c("bundle")),
+    } | {flag: F.when(survived() & c(flag).isin(0, 1), c(flag).cast("string")) for flag in COMPARED_ELEMENTS}
+    return {name: (value, DISCHARGE_LEVELS[name]) for name, value in values.items()}
 
 
 def discharge_by_review(analysis: DataFrame) -> DataFrame:
@@ -346,11 +370,6 @@ def discharge_by_review_query(spark: SparkSession, source_dir: str) -> DataFrame
     return discharge_by_review(analysis_from_source(spark, source_dir))
 
 
-# Elements compared side by side between reviewed and not reviewed survivors.
-COMPARED_ELEMENTS = ["el_inhaler", "el_medication", "el_adherence", "el_action_plan",
-                     "el_triggers", "el_community", "el_specialist", "el_none"]
-
-
 def compare_by_review(cohort: DataFrame) -> DataFrame:
     rows = cohort.where(survived() & c("review").isin("Yes", "No"))
     long = melt(rows, ["review"], {f: F.when(c(f).isin(0, 1), c(f)) for f in COMPARED_ELEMENTS},

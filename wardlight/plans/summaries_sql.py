@@ -38,11 +38,14 @@ _CAT_LONG = "\n  UNION ALL ".join(
     f"SELECT unit, '{k}' AS \"column\", {v} AS level FROM u2" for k, v in _CATEGORIES.items()
 )
 
-CATEGORY_FREQUENCIES_SQL = f"""
+def _category_tables(level: str) -> str:
+    """Frequency tables of all categorical answers; a NULL ``level`` is left out."""
+    return f"""
 WITH {ANALYSIS_CTES}, {_UNITS2},
-long AS (
+answers AS (
   {_CAT_LONG}
 ),
+long AS (SELECT unit, "column", {level} AS level FROM answers),
 counts AS (SELECT unit, "column", level, count(*) AS n FROM long WHERE level IS NOT NULL
            GROUP BY ALL),
 levels AS (SELECT DISTINCT "column", level FROM counts),
@@ -58,6 +61,10 @@ FROM filled
 """
 
 
+CATEGORY_FREQUENCIES_SQL = _category_tables("level")
+ANSWER_LEVELS_SQL = _category_tables("coalesce(level, '(missing)')")
+
+
 def _yn(flag_sql):
     return f"CASE WHEN {flag_sql} THEN 'yes' WHEN NOT ({flag_sql}) THEN 'no' END"
 
