@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.text import _col
 
-DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{2})$"
+DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]\z"
 MINUTES_PER_DAY = 1440
 
 # Day names in week order, Monday first.
@@ -31,18 +31,11 @@ def day_month_year(c) -> Column:
 def clock_minutes(c) -> Column:
     """Parse ``H:mm`` text to minutes after midnight (0-1439); else NULL.
 
-    Accepts one or two hour digits, a colon and two minute digits, as
-    ``TIME_PATTERN``; checked with plain string functions, which are cheaper
-    than a regular expression per row.
+    One pattern settles everything, so each part of the text is read only once.
     """
     col = _col(c)
-    only_digits_and_colon = F.translate(col, "0123456789", "") == ":"
-    hour = F.substring_index(col, ":", 1)
-    minute = F.substring_index(col, ":", -1)
-    ok = only_digits_and_colon & F.length(hour).between(1, 2) & (F.length(minute) == 2)
-    h = F.when(ok, hour.cast("int"))
-    m = F.when(ok, minute.cast("int"))
-    return F.when(ok & (h <= 23) & (m <= 59), h * 60 + m)
+    minutes = F.substring_index(col, ":", 1).cast("int") * 60 + F.right(col, F.lit(2)).cast("int")
+    return F.when(col.rlike(TIME_PATTERN), minutes)
 
 
 def epoch_minutes(day: Column, minute_of_day: Column) -> Column:
@@ -52,17 +45,7 @@ def epoch_minutes(day: Column, minute_of_day: Column) -> Column:
 
 def event_timestamp(day: Column, minute_of_day: Column) -> Column:
     """A naive timestamp from a date and minutes after midnight."""
-    return F.when(
-        day.isNotNull() & minute_of_day.isNotNull(),
-        F.make_timestamp_ntz(
-            F.year(day),
-            F.month(day),
-            F.dayofmonth(day),
-            F.floor(minute_of_day / 60).cast("int"),
-            (minute_of_day % 60).cast("int"),
-            F.lit(0),
-        ),
-    )
+    return day.cast("timestamp_ntz") + F.make_dt_interval(mins=minute_of_day)
 
 
 def calendar_days(start_day: Column, end_day: Column) -> Column:
