@@ -24,6 +24,7 @@ TOP_TERMS = 50
 BLOCK = 1 << 21
 SLOT_BITS = 22
 CELLS = 1 << 21
+HELD_ROWS = 1_000_000  # summed in a task before they are passed on
 TERM = ["digest", "split"]
 
 
@@ -48,50 +49,98 @@ def _spans(table: np.ndarray, data: np.ndarray, offsets: np.ndarray):
     return spaced, starts, ends, owner
 
 
-def _tallied(documents: DataFrame, bits: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """Occurrences and documents of terms by language and source, summed for each block.
+def _block_terms(batch: pa.RecordBatch, places: dict, bits: int):
+    """For blocks of texts: hasher, term spans, and each term's digest, text and group.
 
-    ``wanted`` marks slots of digests; if given, only their terms are counted, apart by text.
+    Texts are put in order of their groups first, so a sort by digest leaves groups in order.
     """
-    shared = None if wanted is None else documents.sparkSession.sparkContext.broadcast(wanted)
+    hasher, table = StretchHash(), term_letters()
+    keys = zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist())
+    group = np.array([places[k] for k in keys], np.int64)
+    order = np.argsort(group, kind="stable")
+    done = 0
+    for rows, data, offsets in text_blocks(batch.select(["text"]).take(pa.array(order)), "text", BLOCK):
+        spaced, starts, ends, owner = _spans(table, data, offsets)
+        hasher.read(spaced)
+        yield spaced, starts, ends, hasher.of(starts, ends) >> np.uint64(64 - bits), owner, group[order[done + owner]]
+        done += rows.num_rows
+
+
+def _summed(keys: list[np.ndarray], values: list[np.ndarray], order: np.ndarray) -> list[np.ndarray]:
+    """Distinct keys in ``order``, and the sums of their values."""
+    if not len(order):
+        return [*keys, *values]
+    keys = [k[order] for k in keys]
+    new = np.ones(len(order), bool)
+    new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
+    at = np.flatnonzero(new)
+    return [*(k[at] for k in keys), *(np.add.reduceat(v[order], at) for v in values)]
+
+
+def _tallied(documents: DataFrame, places: dict, bits: int) -> DataFrame:
+    """Documents and occurrences of each digest in each group, summed over much of a task."""
+    shared = documents.sparkSession.sparkContext.broadcast(places)
 
     def tally(batches):
-        first, second, table = StretchHash(), StretchHash(), term_letters()
+        held, size = [], 0
+
+        def packed():
+            digests, groups, texts, n = (np.concatenate(c) for c in zip(*held))
+            columns = _summed([digests, groups], [texts, n], np.lexsort((groups, digests)))
+            return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names=["digest", "place", "texts", "n"])
+
+        for batch in batches:
+            for _, _, _, digests, owner, group in _block_terms(batch, shared.value, bits):
+                order = np.argsort(digests, kind="stable")
+                ordered, texts = digests[order], owner[order]
+                first = np.ones(len(order), np.int64)
+                first[1:] = (ordered[1:] != ordered[:-1]) | (texts[1:] != texts[:-1])
+                held.append(_summed([ordered, group[order]], [first, np.ones_like(first)], np.arange(len(order))))
+                size += len(held[-1][0])
+                if size > HELD_ROWS:
+                    yield packed()
+                    held, size = [], 0
+        if held:
+            yield packed()
+
+    return documents.mapInArrow(tally, "digest long, place long, texts long, n long")
+
+
+def _chosen_terms(documents: DataFrame, places: dict, bits: int, wanted: np.ndarray, once: bool) -> DataFrame:
+    """Text of the terms whose digest's slot is wanted, with their documents and occurrences.
+
+    With ``once`` a task gives every text a single time and uncounted, which is enough to
+    name digests.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast((places, wanted))
+
+    def read(batches):
+        places, wanted = shared.value
+        other, seen = StretchHash(), set()
         for batch in batches:
-            for rows, data, offsets in text_blocks(batch, "text", BLOCK):
-                spaced, starts, ends, owner = _spans(table, data, offsets)
-                first.read(spaced)
-                digests = first.of(starts, ends) >> np.uint64(64 - bits)
-                apart = digests
-                if shared is not None:
-                    chosen = shared.value[digests >> np.uint64(max(0, bits - SLOT_BITS))]
-                    starts, ends, owner, digests = starts[chosen], ends[chosen], owner[chosen], digests[chosen]
+            for spaced, starts, ends, digests, owner, group in _block_terms(batch, places, bits):
+                at = np.flatnonzero(wanted[digests >> np.uint64(max(0, bits - SLOT_BITS))])
+                if once:
                     # Another hash tells apart terms that share a digest.
-                    second.read(spaced ^ np.uint8(85))
-                    apart = second.of(starts, ends)
-                groups = [*zip(rows.column("lang").to_pylist(), rows.column("source").to_pylist())]
-                numbers = {g: k for k, g in enumerate(dict.fromkeys(groups))}
-                group = np.array([numbers[g] for g in groups], np.int64)[owner]
-                order = np.lexsort((owner, apart, digests, group))
-                key = [x[order] for x in (group, digests, apart)]
-                new = np.ones(len(order), bool)
-                if len(order):
-                    new[1:] = np.any([x[1:] != x[:-1] for x in key], axis=0)
-                at = np.flatnonzero(new)
-                other_text = new.copy()
-                other_text[1:] |= owner[order][1:] != owner[order][:-1]
-                texts = np.add.reduceat(other_text.astype(np.int64), at) if len(at) else np.zeros(0, np.int64)
-                names, picked = list(numbers), key[0][at]
-                terms = pa.nulls(len(at), pa.string())
-                if shared is not None:
-                    body = spaced.tobytes()
-                    terms = pa.array([body[s:e].decode("utf-8", "replace") for s, e in zip(starts[order][at], ends[order][at])], pa.string())
+                    other.read(spaced ^ np.uint8(85))
+                    keys, first = np.unique(np.stack([digests[at], other.of(starts[at], ends[at])], axis=1).view("u8,u8").ravel(), return_index=True)
+                    fresh = [k for k, key in enumerate(keys.tolist()) if key not in seen]
+                    seen.update(keys[fresh].tolist())
+                    at = at[first[fresh]]
+                body, counted = spaced.tobytes(), {}
+                for k, start, end in zip(at.tolist(), starts[at].tolist(), ends[at].tolist()):
+                    term = (int(digests[k].astype(np.int64)), int(group[k]), body[start:end].decode("utf-8", "replace"))
+                    found = counted.setdefault(term, [0, 0, -1])
+                    found[0] += found[2] != owner[k]
+                    found[1] += 1
+                    found[2] = owner[k]
+                columns = [*zip(*counted)] or [(), (), ()]
+                columns += [*zip(*counted.values())][:2] or [(), ()]
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array([n[k] for n in names], pa.string()).take(pa.array(picked)) for k in (0, 1)),
-                     pa.array(key[1][at].view(np.int64)), terms, pa.array(texts), pa.array(np.diff(np.append(at, len(order))))],
-                    names=["lang", "source", "digest", "split", "texts", "n"])
+                    [pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64()))],
+                    names=["digest", "place", "split", "texts", "n"])
 
-    return documents.mapInArrow(tally, "lang string, source string, digest long, split string, texts long, n long")
+    return documents.mapInArrow(read, "digest long, place long, split string, texts long, n long")
 
 
 def _slots(digests: DataFrame, bits: int) -> np.ndarray:
@@ -107,29 +156,32 @@ def _slots(digests: DataFrame, bits: int) -> np.ndarray:
     return np.unpackbits(marks, bitorder="little").astype(bool)
 
 
-def _kept(counts: DataFrame, least: int) -> DataFrame:
+def _kept(counts: DataFrame, groups: DataFrame, term: list[str], least: int) -> DataFrame:
     """Counts of the terms that stand in enough documents of their language."""
-    often = counts.groupBy("lang", *TERM).agg(F.sum("texts").alias("texts")).where(F.col("texts") >= least)
-    same = [counts.lang == often.lang, counts.digest == often.digest, counts.split.eqNullSafe(often.split)]
-    return counts.join(often, same, "left_semi")
+    placed = counts.join(groups.select("place", "language"), "place")
+    often = F.sum("texts").over(Window.partitionBy(*term, "language"))
+    return placed.withColumn("often", often).where(F.col("often") >= least).select("place", *term, "n")
 
 
-def count_terms(documents: DataFrame, least: int, bits: int) -> tuple[DataFrame, DataFrame]:
-    """Counts of all kept terms by language and source, and the text of every digest.
+def count_terms(documents: DataFrame, groups: DataFrame, places: dict, least: int, bits: int) -> tuple[DataFrame, DataFrame]:
+    """Counts of all kept terms by group, and the text of every digest among them.
 
     A term is a digest, with its text in ``split`` only if others share the digest.
     """
     total = [F.sum("texts").alias("texts"), F.sum("n").alias("n")]
-    counts = materialize(_tallied(documents, bits).groupBy("lang", "source", *TERM).agg(*total))
-    kept = _kept(counts, least)
-    read = _tallied(documents, bits, _slots(kept.select("digest"), bits))
+    # Dealt by digest alone, rows needn't move again to be summed by group and by language.
+    counts = _tallied(documents, places, bits).repartition("digest").groupBy("digest", "place").agg(*total)
+    kept = materialize(_kept(counts, groups, ["digest"], least))
+    read = _chosen_terms(documents, places, bits, _slots(kept, bits), once=True)
     texts = materialize(read.groupBy("digest").agg(F.min("split").alias("text"), F.max("split").alias("last")))
+    kept = kept.select("place", "digest", F.lit(None).cast("string").alias("split"), "n")
     shared = texts.where("text <> last").select("digest")
-    if not shared.isEmpty():
-        again = _tallied(documents, bits, _slots(shared, bits)).join(shared, "digest", "left_semi")
-        again = again.groupBy("lang", "source", *TERM).agg(*total).select(counts.columns)
-        kept = kept.join(shared, "digest", "left_anti").select(counts.columns).unionByName(_kept(again, least))
-    return materialize(kept), texts
+    if shared.isEmpty():
+        return kept, texts
+    apart = _chosen_terms(documents, places, bits, _slots(shared, bits), once=False)
+    again = apart.join(shared, "digest", "left_semi").groupBy(*TERM, "place").agg(*total)
+    return materialize(kept.join(shared, "digest", "left_anti").select("place", *TERM, "n").unionByName(
+        _kept(again, groups, TERM, least))), texts
 
 
 def share(count: str, total: str, terms: str) -> Column:
@@ -139,25 +191,23 @@ def share(count: str, total: str, terms: str) -> Column:
 
 
 def _differences(counts: DataFrame, groups: DataFrame) -> DataFrame:
-    """Summed difference of shares for every two sources (``a`` < ``b``) of a language.
+    """Summed difference of shares for every two groups (``a`` < ``b``) of a language.
 
-    Terms are dealt to tasks, each of which compares all sources over its terms at once.  The
-    table of sources goes to every task: the result lists all their pairs, so it is short
-    wherever the result can be written.
+    Terms are dealt to tasks, each of which compares all sources over its terms at once.
     """
-    sources: dict[str, dict[str, tuple[int, int]]] = {}
-    for row in groups.orderBy("lang", "source").collect():
-        of = sources.setdefault(row.lang, {})
-        of[row.source] = (len(of), row.absent)
+    sources: dict[int, dict[int, tuple[int, int]]] = {}
+    for row in groups.orderBy("place").collect():
+        of = sources.setdefault(row.language, {})
+        of[row.place] = (len(of), row.absent)
     shared = counts.sparkSession.sparkContext.broadcast(sources)
 
     def compare(batches):
         for batch in batches:
             by_language = {}
-            for lang, cells in zip(batch.column("lang").to_pylist(), batch.column("cells").to_pylist()):
-                by_language.setdefault(lang, []).append(cells)
-            for lang, terms in by_language.items():
-                of = shared.value[lang]
+            for language, cells in zip(batch.column("language").to_pylist(), batch.column("cells").to_pylist()):
+                by_language.setdefault(language, []).append(cells)
+            for language, terms in by_language.items():
+                of = shared.value[language]
                 names, absent = list(of), np.array([p for _, p in of.values()], np.int64)
                 sums = [np.zeros(len(names) - k - 1, np.int64) for k in range(len(names) - 1)]
                 step = max(1, CELLS // len(names))
@@ -166,19 +216,31 @@ def _differences(counts: DataFrame, groups: DataFrame) -> DataFrame:
                     table = np.tile(absent, (len(part), 1))
                     for row, cells in enumerate(part):
                         for cell in cells:
-                            table[row, of[cell["source"]][0]] = cell["p"]
+                            table[row, of[cell["place"]][0]] = cell["p"]
                     for k, total in enumerate(sums):
                         total += np.abs(table[:, k + 1:] - table[:, k:k + 1]).sum(axis=0)
                 for k, total in enumerate(sums):
                     yield pa.RecordBatch.from_pydict(
-                        {"lang": [lang] * len(total), "a": [names[k]] * len(total), "b": names[k + 1:], "value": total})
+                        {"a": [names[k]] * len(total), "b": names[k + 1:], "value": total})
 
-    cells = counts.groupBy("lang", *TERM).agg(F.collect_list(F.struct("source", "p")).alias("cells"))
-    found = cells.select("lang", "cells").mapInArrow(compare, "lang string, a string, b string, value long")
+    cells = counts.groupBy("language", *TERM).agg(F.collect_list(F.struct("place", "p")).alias("cells"))
+    found = cells.select("language", "cells").mapInArrow(compare, "a long, b long, value long")
     # A language may have no term; its sources then don't differ.
-    one, other = groups.select("lang", F.col("source").alias("a")), groups.select("lang", F.col("source").alias("b"))
-    pairs = one.join(other, "lang").where("a < b").select("lang", "a", "b", F.lit(0).cast("long").alias("value"))
-    return found.union(pairs).groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
+    one, other = (groups.select("language", F.col("place").alias(x)) for x in "ab")
+    pairs = one.join(other, "language").where("a < b").select("a", "b", F.lit(0).cast("long").alias("value"))
+    return found.union(pairs).groupBy("a", "b").agg(F.sum("value").alias("value"))
+
+
+def _numbered_groups(documents: DataFrame) -> tuple[DataFrame, dict[tuple[str, str], int]]:
+    """All (lang, source) groups with numbers, as a table and as a dictionary.
+
+    The result lists every pair of sources, so there are few wherever it can be written.
+    """
+    found = sorted(tuple(r) for r in documents.select("lang", "source").distinct().collect())
+    languages = {lang: k for k, lang in enumerate(dict.fromkeys(lang for lang, _ in found))}
+    rows = [(k, languages[lang], lang, source) for k, (lang, source) in enumerate(found)]
+    table = documents.sparkSession.createDataFrame(rows, "place long, language long, lang string, source string")
+    return table, {(lang, source): k for k, _, lang, source in rows}
 
 
 def source_divergence(
@@ -196,23 +258,26 @@ def source_divergence(
     width of the digests: narrow ones collide more and give the same result.
     """
     rows = documents.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")])
-    counts, texts = count_terms(rows, least, bits)
-    whole = counts.groupBy("lang", *TERM).agg(F.sum("n").alias("all_n"))
-    languages = whole.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("all_n").alias("all_total"))
-    totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    groups = rows.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(languages, "lang", "left")
-    groups = materialize(groups.fillna(0, ["total", "terms", "all_total"]).withColumn("zero", F.lit(0)).withColumn(
+    groups, places = _numbered_groups(rows)
+    counts, texts = count_terms(rows, groups, places, least, bits)
+    counts = counts.join(groups.select("place", "language"), "place")
+    whole = counts.groupBy("language", *TERM).agg(F.sum("n").alias("all_n"))
+    languages = whole.groupBy("language").agg(F.count("*").alias("terms"), F.sum("all_n").alias("all_total"))
+    totals = counts.groupBy("place").agg(F.sum("n").alias("total"))
+    sizes = groups.join(totals, "place", "left").join(languages, "language", "left")
+    sizes = materialize(sizes.fillna(0, ["total", "terms", "all_total"]).withColumn("zero", F.lit(0)).withColumn(
         "absent", F.when(F.col("terms") > 0, share("zero", "total", "terms")).otherwise(0)))
-    sized = counts.join(groups, ["lang", "source"]).withColumn("p", share("n", "total", "terms"))
+    sized = counts.join(sizes.drop("language"), "place").withColumn("p", share("n", "total", "terms"))
 
-    differ = _differences(sized, groups)
-    pair = differ.select("lang", F.inline(F.array(
-        F.struct(F.col("a").alias("source"), F.col("b").alias("item")),
-        F.struct(F.col("b").alias("source"), F.col("a").alias("item")))), "value")
+    names = groups.select("place", "lang", "source")
+    pair = _differences(sized, sizes).select(F.inline(F.array(
+        F.struct(F.col("a").alias("place"), F.col("b").alias("other")),
+        F.struct(F.col("b").alias("place"), F.col("a").alias("other")))), "value")
+    pair = pair.join(names, "place").join(names.select(F.col("place").alias("other"), F.col("source").alias("item")), "other")
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     pair = pair.withColumn("rank", F.row_number().over(order)).withColumn("part", F.lit("pair"))
 
-    same = [sized.lang == whole.lang, sized.digest == whole.digest, sized.split.eqNullSafe(whole.split)]
+    same = [sized.language == whole.language, sized.digest == whole.digest, sized.split.eqNullSafe(whole.split)]
     used = sized.join(whole, same).select(sized["*"], "all_n").withColumn("q", share("all_n", "all_total", "terms"))
     used = used.where("n > 0 and p > q").select("lang", "source", *TERM, (F.col("p") - F.col("q")).alias("value"))
     # Ties at the end of the list are kept until their text can order them.
