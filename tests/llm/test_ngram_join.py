@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from wardlight.llm import ngram_join
 from wardlight.llm.ngram_join import cheapest_boundary, ngram_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -53,7 +54,10 @@ def made_up_texts():
     return list(enumerate(rows + ["common phrase in all of them"] * 3, 100))
 
 
-def test_components_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("subset_cost", [0, 0.5, 1e9])
+def test_components_equal_those_of_all_pairs(spark, monkeypatch, subset_cost):
+    """With subsets for all sets, for small ones only, and for none."""
+    monkeypatch.setattr(ngram_join, "SUBSET_COST", subset_cost)
     rows = made_up_texts()
     assert result(spark, rows) == brute_force(rows)
     assert result(spark, rows, words=2, percent=60) == brute_force(rows, 2, 60)

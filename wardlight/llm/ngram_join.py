@@ -26,6 +26,7 @@ PERCENT = 85
 SLOT_BITS = 20  # n-grams are counted by so many bits of their hash
 CHUNK_BITS = 14
 SIZE_CLASSES = 4  # for each doubling of the size
+SUBSET_COST = 200  # of writing and sorting a subset, if passing one entry of a list costs 1
 
 
 def spaced_words() -> np.ndarray:
@@ -162,7 +163,7 @@ def _meeting_places(elements: DataFrame, percent: int) -> DataFrame:
     # Sizes are put into a few classes for each doubling, so this has a few hundred rows at most.
     step = F.floor(F.log2("n") * SIZE_CLASSES)
     costs = per_set.groupBy(step.alias("class")).agg(
-        F.max("n").alias("n"), F.sum(F.col("q") * (F.col("q") - 1) / 2), F.sum("scanned").cast("double")).drop("class")
+        F.max("n").alias("n"), F.sum(F.col("q") * (F.col("q") - 1) / 2 * SUBSET_COST), F.sum("scanned").cast("double")).drop("class")
     boundary = cheapest_boundary([tuple(r) for r in costs.collect()])
     small = listed.where(F.col("n") <= boundary).groupBy("id", "n").agg(
         F.sort_array(F.collect_list(F.struct((-F.col("rest")).alias("after"), "element"))).alias("e"))

@@ -123,10 +123,13 @@ def _chosen_terms(documents: DataFrame, places: dict, bits: int, wanted: np.ndar
                 if once:
                     # Another hash tells apart terms that share a digest.
                     other.read(spaced ^ np.uint8(85))
-                    keys, first = np.unique(np.stack([digests[at], other.of(starts[at], ends[at])], axis=1).view("u8,u8").ravel(), return_index=True)
-                    fresh = [k for k, key in enumerate(keys.tolist()) if key not in seen]
-                    seen.update(keys[fresh].tolist())
-                    at = at[first[fresh]]
+                    others = other.of(starts[at], ends[at])
+                    _, first, group_of = np.unique(digests[at], return_index=True, return_inverse=True)
+                    if (others != others[first][group_of]).any():
+                        first = np.unique(np.stack([digests[at], others]), axis=1, return_index=True)[1]
+                    keys = list(zip(digests[at][first].tolist(), others[first].tolist()))
+                    at = at[first[[k for k, key in enumerate(keys) if key not in seen]]]
+                    seen.update(keys)
                 body, counted = spaced.tobytes(), {}
                 for k, start, end in zip(at.tolist(), starts[at].tolist(), ends[at].tolist()):
                     term = (int(digests[k].astype(np.int64)), int(group[k]), body[start:end].decode("utf-8", "replace"))

@@ -14,6 +14,7 @@ import hashlib
 import heapq
 import json
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,11 @@ class Aligner:
         self.second_bytes = [
             bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self.second.id_to_piece, range(self.second.get_piece_size())))]
+        self.sizes = [np.array([len(of.get(i, b"")) for i in range(1 + max(of))], np.int64)
+                      for of in (self.first_bytes, dict(enumerate(self.second_bytes)))]
+        # Every id as text before another of its side, and as the last of its side in a group.
+        self.spelt = [np.array([[f"{i},", f"{i}{end}"] for i in range(len(sizes))], object)
+                      for sizes, end in zip(self.sizes, "|;")]
         self.known = {}
 
     @staticmethod
@@ -81,30 +87,38 @@ class Aligner:
 
     def learn(self, words: list[str]) -> dict:
         """Alignment of every word; None for one that a tokenizer doesn't give back exactly."""
-        firsts = self.first.encode_batch([" " + w for w in words], add_special_tokens=False)
-        return {w: self.align(w, f.ids, s) for w, f, s in zip(words, firsts, self.second.encode(words, num_threads=1))}
-
-    def align(self, word: str, a: list[int], b: list[int]):
-        """Numbers of tokens, groups and links, the linked pairs, and the groups as text."""
-        parts_a, parts_b = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-        whole = b" " + word.encode()
-        if b"".join(parts_a) != whole or b"".join(parts_b) != whole:
-            return None
-        i = j = from_a = from_b = 0
-        end_a, end_b = len(parts_a[0]), len(parts_b[0])
-        links, groups = [], []
-        while True:
-            links.append(a[i] << SIDE_BITS | b[j])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append(f"{','.join(map(str, a[from_a:i]))}|{','.join(map(str, b[from_b:j]))}")
-                from_a, from_b = i, j
-                if i == len(a):
-                    break
-            end_a += len(parts_a[i]) if step_a else 0
-            end_b += len(parts_b[j]) if step_b else 0
-        return len(a), len(b), len(groups), np.array(links, np.int64).tobytes(), ";".join(groups)
+        firsts = [f.ids for f in self.first.encode_batch([" " + w for w in words], add_special_tokens=False)]
+        seconds = self.second.encode(words, num_threads=1)
+        first_bytes, second_bytes = self.first_bytes.__getitem__, self.second_bytes.__getitem__
+        exact = [b"".join(map(first_bytes, a)) == b"".join(map(second_bytes, b)) == b" " + w.encode()
+                 for w, a, b in zip(words, firsts, seconds)]
+        found = dict.fromkeys(words)
+        kept = [k for k, same in enumerate(exact) if same]
+        found.update(zip([words[k] for k in kept], self.align([firsts[k] for k in kept], [seconds[k] for k in kept])))
+        return found
+
+    def align(self, firsts: list[list[int]], seconds: list[list[int]]):
+        """For every word: numbers of tokens, groups and links, linked pairs, and groups as text.
+
+        The words are laid end to end.  Between two neighbouring ends of tokens lies just one
+        token of each side, so every such stretch is a link.
+        """
+        ids = [np.fromiter(chain.from_iterable(side), np.int64) for side in (firsts, seconds)]
+        ends = [np.cumsum(sizes[i]) for sizes, i in zip(self.sizes, ids)]
+        tokens = [np.cumsum([len(x) for x in side], dtype=np.int64) for side in (firsts, seconds)]
+        stretches, cuts = np.union1d(*ends), np.intersect1d(*ends, assume_unique=True)
+        pairs = ids[0][np.searchsorted(ends[0], stretches)] << SIDE_BITS | ids[1][np.searchsorted(ends[1], stretches)]
+        last = ends[0][tokens[0] - 1]
+        links, groups = (np.searchsorted(at, last, "right") for at in (stretches, cuts))
+        # Tokens as text, in order of group and side, with what follows each.
+        texts = [spelt[i, np.isin(e, cuts).astype(int)] for spelt, i, e in zip(self.spelt, ids, ends)]
+        order = np.argsort(np.concatenate([2 * np.searchsorted(cuts, e) + k for k, e in enumerate(ends)]), kind="stable")
+        written = np.concatenate(texts)[order].tolist()
+        from_a = from_b = from_link = from_group = 0
+        for a, b, link, group in zip(*(x.tolist() for x in (*tokens, links, groups))):
+            yield (a - from_a, b - from_b, group - from_group, pairs[from_link:link].tobytes(),
+                   "".join(written[from_a + from_b:a + b])[:-1])
+            from_a, from_b, from_link, from_group = a, b, link, group
 
     def texts(self, texts: list[str | None]):
         """For every text the alignments of its words, or None if it has no tokens."""
