@@ -21,10 +21,10 @@ LEAST_DOCUMENTS = 30
 SMOOTHING = 5
 SCALE = 1_000_000_000
 TOP_TERMS = 50
-BLOCK = 1 << 21
+BLOCK = 1 << 19
 SLOT_BITS = 22
 CELLS = 1 << 21
-HELD_ROWS = 1_000_000  # summed in a task before they are passed on
+HELD_ROWS = 500_000  # summed in a task before they are passed on
 TERM = ["digest", "split"]
 
 
