@@ -36,7 +36,7 @@ def test_pipeline_keeps_one_clean_copy_of_each_text(spark, data_dir):
     source = f"{data_dir}/sf0.01"
     docs = spark.read.parquet(f"{source}/documents.parquet")
     kept = corpus_pipeline.run(spark, source)
-    assert kept.columns == ["doc_id", "piece_ids", "text"]
+    assert kept.columns == [*docs.columns, "piece_ids"]
     assert 0.6 * docs.count() < kept.count() < docs.count()
     assert kept.where("text <> ''").count() == kept.where("text <> ''").select("text").distinct().count()
 
@@ -49,3 +49,6 @@ def test_stages_take_odd_rows_and_keep_columns(spark, data_dir):
         assert found.columns == docs.columns and found.count() == len(rows)
         assert stage(spark, docs.where("false"), f"{data_dir}/sf0.01").count() == 0
     assert corpus_pipeline.STAGES[0][1](spark, docs, f"{data_dir}/sf0.01").columns == docs.columns
+    encoded = corpus_pipeline.STAGES[-1][1](spark, docs, f"{data_dir}/sf0.01")
+    assert encoded.columns == [*docs.columns, "piece_ids"]
+    assert sorted(encoded.select(docs.columns).collect(), key=str) == sorted(docs.collect(), key=str)

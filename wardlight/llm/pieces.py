@@ -10,18 +10,24 @@ import os
 import re
 from array import array
 from dataclasses import dataclass
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from .blocks import text_blocks
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-CACHED_SEGMENTS = 400_000
+CACHE_BYTES = 48 << 20
+ENTRY_BYTES = 180  # taken by a remembered segment besides its letters and ids
+SPELT_IDS = 1 << 17
+DECODED_ROWS = 256
 
 
 @dataclass
@@ -142,80 +148,101 @@ class Segmenter:
 
 
 class _Encoded(dict):
-    """Ids of segments as int32 bytes, remembered up to a fixed number of segments."""
+    """Ids of segments as int32 bytes, remembered until they fill a fixed amount of memory."""
 
     def __init__(self, segmenter: Segmenter):
-        self.segmenter = segmenter
+        self.segmenter, self.room = segmenter, CACHE_BYTES
 
     def __missing__(self, segment: str) -> bytes:
         found = array("i", self.segmenter.encode(segment)).tobytes()
-        if len(self) < CACHED_SEGMENTS and len(segment) < 64:
+        if self.room > 0 and len(segment) < 64:
             self[segment] = found
+            self.room -= ENTRY_BYTES + len(segment) + len(found)
         return found
 
 
-def encode_pieces(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+class Speller:
+    """What piece ids stand for, looked up for many texts at once."""
+
+    def __init__(self, surface: list[bytes]):
+        self.letters = np.frombuffer(b"".join(surface), np.uint8)
+        self.lengths = np.array([*map(len, surface), 0], np.int64)  # the last is for unknown ids
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def texts(self, ids: np.ndarray, ends: np.ndarray) -> list[str]:
+        """Text ``i`` is that of ``ids[ends[i]:ends[i + 1]]``, without the space put before it."""
+        none = len(self.lengths) - 1
+        parts, upto = [], np.zeros(len(ids) + 1, np.int64)
+        for first in range(0, len(ids), SPELT_IDS):
+            some = ids[first : first + SPELT_IDS]
+            some = np.where((some >= 0) & (some < none), some, none)
+            lengths = self.lengths[some]
+            after = np.cumsum(lengths)
+            parts.append(self.letters[np.arange(after[-1]) + np.repeat(self.starts[some] - after + lengths, lengths)].tobytes())
+            upto[first + 1 : first + 1 + len(some)] = upto[first] + after
+        spelt = b"".join(parts)
+        return [spelt[a:b].removeprefix(b" ").decode("utf-8", "replace") for a, b in pairwise(upto[ends].tolist())]
+
+
+def encode_pieces(documents: DataFrame, vocabulary: Vocabulary, text: str = "text", decoded: bool = False) -> DataFrame:
     """Add ``piece_ids``, the ids of each whole text's best pieces; null for a null text.
 
-    An empty text has no pieces.  Decoding the ids gives back exactly the text.
+    An empty text has no pieces.  Decoding the ids gives back exactly the text; with
+    ``decoded`` that is done in the same pass, and the result added under this name.
+    Input columns named like an added one are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vars(vocabulary))
-    source = documents.drop("piece_ids")
+    added = [StructField("piece_ids", ArrayType(IntegerType()))] + [StructField("decoded", StringType())] * decoded
+    source = documents.drop(*(f.name for f in added))
 
     def encode(batches):
-        segmenter = Segmenter(Vocabulary(**shared.value))
+        vocabulary = Vocabulary(**shared.value)
+        segmenter, speller = Segmenter(vocabulary), Speller(vocabulary.surface)
         known = _Encoded(segmenter)
         for batch in batches:
             for rows, _, _ in text_blocks(batch, text):
                 texts = rows.column(text).to_pylist()
-                ids = [b"".join(map(known.__getitem__, segmenter.segments(t or ""))) for t in texts]
-                ends = np.zeros(len(ids) + 1, np.int32)
-                np.cumsum([len(x) // 4 for x in ids], out=ends[1:])
-                lists = pa.ListArray.from_arrays(
-                    pa.array(ends, mask=np.array([t is None for t in texts] + [False])),
-                    pa.array(np.frombuffer(b"".join(ids), np.int32)),
-                )
-                yield pa.RecordBatch.from_arrays([*rows.columns, lists], names=[*rows.schema.names, "piece_ids"])
+                found = [b"".join(map(known.__getitem__, segmenter.segments(t or ""))) for t in texts]
+                ends = np.zeros(len(found) + 1, np.int32)
+                np.cumsum([len(x) // 4 for x in found], out=ends[1:])
+                ids, missing = np.frombuffer(b"".join(found), np.int32), np.array([t is None for t in texts])
+                columns = [pa.ListArray.from_arrays(pa.array(ends, mask=np.append(missing, False)), pa.array(ids))]
+                if decoded:
+                    columns.append(pa.array(speller.texts(ids, ends), pa.string(), mask=missing))
+                yield pa.RecordBatch.from_arrays([*rows.columns, *columns], names=[*rows.schema.names, *(f.name for f in added)])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema)
-    return source.mapInArrow(encode, f"{schema}, piece_ids array<int>")
+    return source.mapInArrow(encode, StructType([*source.schema.fields, *added]))
 
 
 def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "piece_ids") -> DataFrame:
     """Add ``decoded``, the text that the ids stand for; null for null ids.
 
-    The space that encoding puts before a text is taken away again.  Null ids inside a list and ids outside the vocabulary stand for nothing; bytes
-    that are no valid UTF-8 become replacement characters.
+    The space that encoding puts before a text is taken away again.  Null ids inside a
+    list and ids outside the vocabulary stand for nothing; bytes that are no valid UTF-8
+    become replacement characters.  An input column named ``decoded`` is replaced.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(vars(vocabulary))
+    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.surface)
     source = encoded.drop("decoded")
 
     def decode(batches):
-        surface = dict(enumerate(shared.value["surface"]))
+        speller = Speller(shared.value)
         for batch in batches:
-            lists = batch.column(ids)
-            texts = []
-            for i in range(len(lists)):
-                if not lists[i].is_valid:
-                    texts.append(None)
-                    continue
-                numbers = lists[i].values.to_pylist()
-                try:
-                    spelt = b"".join(map(surface.__getitem__, numbers))
-                except KeyError:
-                    spelt = b"".join(surface.get(x, b"") for x in numbers)
-                texts.append(spelt.removeprefix(b" ").decode("utf-8", "replace"))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"]
-            )
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema)
-    return source.mapInArrow(decode, f"{schema}, decoded string")
+            for first in range(0, batch.num_rows, DECODED_ROWS):
+                rows = batch.slice(first, DECODED_ROWS)
+                lists = rows.column(ids)
+                ends = np.zeros(len(lists) + 1, np.int64)
+                np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False), out=ends[1:])
+                numbers = pc.fill_null(lists.flatten(), -1).to_numpy(zero_copy_only=False)
+                missing = lists.is_null().to_numpy(zero_copy_only=False)
+                texts = pa.array(speller.texts(numbers, ends), pa.string(), mask=missing)
+                yield pa.RecordBatch.from_arrays([*rows.columns, texts], names=[*rows.schema.names, "decoded"])
+
+    return source.mapInArrow(decode, StructType([*source.schema.fields, StructField("decoded", StringType())]))
 
 
 def piece_encoding_query(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
     """Piece ids of every document and the text decoded from them."""
     vocabulary = load_vocabulary(model_path or os.environ["TOKENIZER_DIR"])
     documents = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
-    found = decode_pieces(encode_pieces(documents, vocabulary), vocabulary)
+    found = encode_pieces(documents, vocabulary, decoded=True)
     return found.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "decoded")

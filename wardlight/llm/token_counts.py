@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from .blocks import text_blocks
-from .pieces import CACHED_SEGMENTS, SPACE, Segmenter, Vocabulary, load_vocabulary
+from .pieces import SPACE, Segmenter, Vocabulary, load_vocabulary
+
+CACHED_SEGMENTS = 400_000
 
 
 class _Counted(dict):
