@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlight.llm.decontamination import find_contaminated
 from wardlight.llm.near_duplicates import near_duplicate_classes
-from wardlight.llm.pieces import decode_pieces, encode_pieces, load_vocabulary
+from wardlight.llm.pieces import encode_pieces, load_vocabulary
 from wardlight.llm.quality import fit_quality, score_quality
 from wardlight.llm.repeated_text import remove_repeats
 from wardlight.session import scratch_path
@@ -46,10 +46,10 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Piece ids of every text, and the text decoded from them."""
-    vocabulary = load_vocabulary(os.environ["TOKENIZER_DIR"])
-    encoded = encode_pieces(docs.select("doc_id", "text"), vocabulary).select("doc_id", "piece_ids")
-    return decode_pieces(encoded, vocabulary).withColumnRenamed("decoded", "text")
+    """Add the piece ids of every text, and put the text decoded from them in its place."""
+    encoded = encode_pieces(docs, load_vocabulary(os.environ["TOKENIZER_DIR"]), decoded=True)
+    columns = [F.col("decoded").alias("text") if c == "text" else F.col(c) for c in encoded.columns if c != "decoded"]
+    return encoded.select(columns)
 
 
 STAGES = [
