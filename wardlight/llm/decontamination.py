@@ -23,6 +23,7 @@ GRAM = 4
 BLOCK_ITEMS = 20_000
 FILTER_BITS = 22
 CHUNK = 4096
+LOOK = 8  # bytes between looks at which pieces can still be near
 
 
 def seed_keys(plain: np.ndarray, size: int) -> np.ndarray:
@@ -38,20 +39,40 @@ def seed_slots(keys: np.ndarray) -> np.ndarray:
     return (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - FILTER_BITS)
 
 
-def piece_distances(masks: np.ndarray, sizes: np.ndarray, plain: np.ndarray, starts: np.ndarray, columns: int) -> np.ndarray:
-    """Fewest edits between each piece and some stretch of the ``columns`` bytes from its start on.
+def pieces_within(
+    masks: np.ndarray, sizes: np.ndarray, most: np.ndarray, plain: np.ndarray, starts: np.ndarray, columns: int
+) -> np.ndarray:
+    """Whether some stretch of the ``columns`` bytes from a piece's start on is within ``most`` edits of it.
 
     Row i of ``masks`` has, for every byte class, the places of piece i that hold it, the
     last at the top bit; bits below the first match anything.  All pieces move on together,
-    byte by byte, with their table columns in two bit vectors.
+    byte by byte, with their table columns in two bit vectors.  A piece's distance changes by
+    at most one a byte: it isn't looked at while it must be too high, and near the end
+    pieces that can't come down in time are left.
     """
     one, top = np.uint64(1), np.uint64(63)
     up, down = ~np.uint64(0) << (64 - sizes).astype(np.uint64), np.zeros(len(sizes), np.uint64)
-    score, best, row = sizes.copy(), sizes.copy(), np.arange(len(sizes)) * masks.shape[1]
-    flat, at, reach, right = masks.ravel(), starts.copy(), np.empty_like(up), np.empty_like(up)
-    for _ in range(columns):
-        same = flat.take(row + plain.take(at))
-        at += 1
+    # Byte k of every stretch lies in row k.
+    read = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(plain, columns)[starts].T)
+    flat, row = masks.ravel(), np.arange(len(sizes)) * masks.shape[1]
+    reach, right, score = np.empty_like(up), np.empty_like(up), None
+    near, alive = np.zeros(len(sizes), bool), np.arange(len(sizes))
+    first = max(int((sizes - most).min()) - 1, 0)
+    for k in range(columns):
+        if k == first:
+            score = np.bitwise_count(up).astype(np.int64) - np.bitwise_count(down)
+            best = score.copy()
+        if k > first and k % LOOK == 0:
+            close = best <= most
+            near[alive[close]] = True
+            going = np.flatnonzero(~close & (score - (columns - k) <= most))
+            if len(going) < 0.8 * len(alive):
+                alive, row, most, read = alive[going], row[going], most[going], read[:, going]
+                up, down, score, best = up[going], down[going], score[going], best[going]
+                reach, right = np.empty_like(up), np.empty_like(up)
+                if not len(alive):
+                    break
+        same = flat.take(row + read[k])
         np.bitwise_and(same, up, out=reach)
         reach += up
         reach ^= up
@@ -60,9 +81,10 @@ def piece_distances(masks: np.ndarray, sizes: np.ndarray, plain: np.ndarray, sta
         reach |= up
         np.invert(reach, out=reach)
         reach |= down
-        score += (reach >> top).view(np.int64)
-        score -= (right >> top).view(np.int64)
-        np.minimum(best, score, out=best)
+        if score is not None:
+            score += (reach >> top).view(np.int64)
+            score -= (right >> top).view(np.int64)
+            np.minimum(best, score, out=best)
         reach <<= one
         right <<= one
         same |= down
@@ -70,7 +92,8 @@ def piece_distances(masks: np.ndarray, sizes: np.ndarray, plain: np.ndarray, sta
         same |= reach
         np.invert(same, out=same)
         np.bitwise_or(right, same, out=up)
-    return best
+    near[alive[best <= most]] = True
+    return near
 
 
 def edit_distance_within(pattern: bytes, text: bytes) -> int:
@@ -146,10 +169,11 @@ class ItemFinder:
 
     def __init__(self, index: ItemIndex):
         self.index, self.table = index, word_table()
-        self.filters = {}
+        self.filters, self.distinct = {}, {}
         for size, (keys, _) in index.seeds.items():
             self.filters[size] = np.zeros(1 << FILTER_BITS, bool)
             self.filters[size][seed_slots(keys)] = True
+            self.distinct[size] = np.unique(keys, return_index=True, return_counts=True)
         self.grams = [{t[i : i + GRAM] for i in range(len(t) - GRAM + 1)} for t in index.texts]
         self.masks = np.zeros((len(index.pieces), 64), np.uint64)
         for k, (item, place, size) in enumerate(index.pieces.tolist()):
@@ -182,23 +206,26 @@ class ItemFinder:
     def candidates(self, plain: np.ndarray, ends: np.ndarray) -> list[tuple[int, int, int]]:
         """(text, item, start) where a piece of the item stands nearly; it starts up to STEP bytes later."""
         hits = []
-        for size, (keys, places) in self.index.seeds.items():
+        # A hit is one number made of text, piece and step, so that equal ones are told by a plain sort.
+        pieces, span, before = len(self.index.pieces), len(plain) // STEP + 2 * PIECE, PIECE
+        for size, (_, places) in self.index.seeds.items():
             seen = seed_keys(plain, size)
             likely = np.flatnonzero(self.filters[size][seed_slots(seen)])
-            low, high = np.searchsorted(keys, seen[likely], "left"), np.searchsorted(keys, seen[likely], "right")
-            counts = high - low
-            at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(low, counts)
-            seed = np.repeat(likely, counts)
+            keys, first, often = self.distinct[size]
+            which = np.minimum(np.searchsorted(keys, seen[likely]), len(keys) - 1)
+            known = keys[which] == seen[likely]
+            likely, which = likely[known], which[known]
+            counts = often[which]
+            at = np.arange(counts.sum()) + np.repeat(first[which] - np.cumsum(counts) + counts, counts)
             piece, place = places[at].T
-            hits.append((np.searchsorted(ends, seed), piece, (seed - place) // STEP))
+            text = np.repeat(np.searchsorted(ends, likely), counts)
+            hits.append((text * pieces + piece) * span + (np.repeat(likely, counts) - place) // STEP + before)
         if not hits:
             return []
-        text, piece, step = (np.concatenate(x) for x in zip(*hits))
-        order = np.lexsort((step, piece, text))
-        text, piece, step = text[order], piece[order], step[order]
-        new = np.ones(len(text), bool)
-        new[1:] = (text[1:] != text[:-1]) | (piece[1:] != piece[:-1]) | (step[1:] != step[:-1])
-        text, piece, start = text[new], piece[new], step[new] * STEP
+        found = np.sort(np.concatenate(hits))
+        found, step = np.divmod(found[np.diff(found, prepend=-1) != 0], span)
+        text, piece = np.divmod(found, pieces)
+        start = (step - before) * STEP
         item, place, size = self.index.pieces[piece].T
         # Of the pieces of a long item, one at least has no more than its share of the edits.
         most = np.minimum((EDITS * self.sizes[item]).astype(np.int64), PIECE_EDITS)
@@ -209,7 +236,7 @@ class ItemFinder:
             part = order[k : k + CHUNK]
             columns = int((size[part] + 2 * most[part]).max()) + STEP
             begin = np.maximum(start[part] - most[part] + PIECE, 0)
-            near[part] = piece_distances(self.masks[piece[part]], size[part], padded, begin, columns) <= most[part]
+            near[part] = pieces_within(self.masks[piece[part]], size[part], most[part], padded, begin, columns)
         return sorted(set(zip(text[near].tolist(), item[near].tolist(), (start - place)[near].tolist())))
 
     def find(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int]]:
