@@ -71,3 +71,10 @@ def test_stopped_stream_neither_loses_nor_repeats_submissions(spark, submissions
     found = registry.amendments(registry.current_records(spark, place)).select(*columns)
     whole = registry.amendments(registry.newest_and_oldest(submissions)).select(*columns)
     assert found.exceptAll(whole).count() == whole.exceptAll(found).count() == 0
+
+
+def test_followed_records_are_kept_in_files_only(spark, submissions, tmp_path):
+    inbox, place = str(tmp_path / "inbox"), str(tmp_path / "place")
+    submissions.write.parquet(inbox)
+    registry.follow_submissions(spark.readStream.schema(submissions.schema).parquet(inbox), place)
+    assert os.path.isdir(f"{place}/records") and not os.path.exists(f"{place}/progress/state")

@@ -54,46 +54,56 @@ def key_registry_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def newest_and_oldest(submissions: DataFrame) -> DataFrame:
-    """First and latest copy of every record, and all times at which it was submitted."""
+    """First and latest copy of every record, and all times at which it was submitted.
+
+    ``first`` is NULL where the record was submitted once.  Submissions are dealt by record
+    first, so that each moves once and not as two copies.
+    """
     copy = F.struct(*[c for c in submissions.columns if c != "record_id"])
-    return submissions.groupBy("record_id").agg(
+    records = submissions.repartition("record_id").groupBy("record_id").agg(
         F.max_by(copy, "submitted_at").alias("latest"), F.min_by(copy, "submitted_at").alias("first"),
         F.collect_set("submitted_at").alias("times"))
+    return records.withColumn("first", F.when(F.size("times") > 1, F.col("first")))
 
 
 def follow_submissions(submissions: DataFrame, location: str) -> None:
     """Take in all submissions that have arrived in a stream since the last call.
 
-    Spark keeps the state of every record and the place in the stream under
-    ``location/progress``.  Each batch writes the records it touched to a new folder and
-    marks it complete; a batch done again after a stop writes the same rows once more,
-    which ``current_records`` reads as one.
+    Spark keeps the place in the stream under ``location/progress``.  Each batch writes what
+    it says of its records to a new folder and marks it complete; ``current_records`` puts
+    the batches together, so no record has to stay in memory.  A batch done again after a
+    stop writes the same rows once more, which changes nothing.
     """
-    def keep(batch: DataFrame, number: int) -> None:
-        write_build(batch.withColumn("batch", F.lit(number)), posixpath.join(location, "records"))
+    def keep(batch: DataFrame, _: int) -> None:
+        write_build(newest_and_oldest(batch), posixpath.join(location, "records"))
 
-    query = newest_and_oldest(submissions).writeStream.outputMode("update").foreachBatch(keep).option(
+    query = submissions.writeStream.foreachBatch(keep).option(
         "checkpointLocation", posixpath.join(location, "progress")).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
 def current_records(spark: SparkSession, location: str) -> DataFrame:
-    """The state of every record after the latest batch that touched it."""
+    """First and latest copy of every record over all batches, as ``newest_and_oldest``."""
     builds = complete_builds(spark, posixpath.join(location, "records"))
     rows = spark.read.schema(builds[0].schema).parquet(*[b.path for b in builds])
     if len(builds) == 1:
-        return rows.drop("batch")
-    state = F.struct("latest", "first", "times")
-    return rows.groupBy("record_id").agg(F.max_by(state, "batch").alias("state")).select("record_id", "state.*")
+        return rows
+    first = F.coalesce("first", "latest")
+    records = rows.groupBy("record_id").agg(
+        F.max_by("latest", "latest.submitted_at").alias("latest"),
+        F.min_by(first, first["submitted_at"]).alias("first"),
+        F.array_distinct(F.flatten(F.collect_list("times"))).alias("times"))
+    return records.withColumn("first", F.when(F.size("times") > 1, F.col("first")))
 
 
 def amendments(records: DataFrame) -> DataFrame:
     """When each record was submitted, and which answers changed since the first time."""
     answers = sorted(c for c in records.schema["latest"].dataType.names if c != "submitted_at")
-    changed = [F.when(~F.col("latest")[c].eqNullSafe(F.col("first")[c]), c) for c in answers]
+    first = F.coalesce("first", "latest")
+    changed = [F.when(~F.col("latest")[c].eqNullSafe(first[c]), c) for c in answers]
     return records.select(
         "record_id", F.col("latest.hospital_code").alias("hospital_code"),
-        F.col("latest.submitted_at").alias("submitted_at"), F.col("first.submitted_at").alias("first_submitted_at"),
+        F.col("latest.submitted_at").alias("submitted_at"), first["submitted_at"].alias("first_submitted_at"),
         F.size("times").cast("long").alias("submissions"),
         F.array_compact(F.array(*changed)).alias("amended"))
 
