@@ -185,3 +185,19 @@ def test_quantiles_of_counts_match_numpy(spark):
             else:
                 assert math.isclose(getattr(got[g], name), np.percentile(values, p),
                                     rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_repeated_keys_are_dropped_while_rows_are_dealt(spark):
+    from pyspark.sql import functions as F
+
+    from wardlight.operators.quality import drop_all_duplicates
+
+    rows = [(i, f"p{i % 70}" if i % 9 else None, i % 11, f"h{i % 5}" if i % 7 else None) for i in range(600)]
+    rows += [(1000 + i, f"single{i}", i, f"h{i % 5}" if i % 7 else None) for i in range(300)]
+    df = spark.createDataFrame(rows, "id int, patient string, day int, hospital string")
+    plain = drop_all_duplicates(df, ["patient", "day"])
+    dealt = drop_all_duplicates(df, ["patient", "day"], deal_by="hospital", rows=len(rows))
+    assert {r.id for r in dealt.collect()} == {r.id for r in plain.collect()}
+    assert dealt.columns == df.columns and dealt.count() == plain.count() < len(rows)
+    assert {r.n for r in dealt.withColumn("task", F.spark_partition_id()).groupBy("hospital").agg(
+        F.count_distinct("task").alias("n")).collect()} == {1}
