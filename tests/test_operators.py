@@ -201,3 +201,13 @@ def test_repeated_keys_are_dropped_while_rows_are_dealt(spark):
     assert dealt.columns == df.columns and dealt.count() == plain.count() < len(rows)
     assert {r.n for r in dealt.withColumn("task", F.spark_partition_id()).groupBy("hospital").agg(
         F.count_distinct("task").alias("n")).collect()} == {1}
+
+
+def test_a_large_value_is_dealt_to_many_tasks(spark):
+    from wardlight.operators.quality import drop_all_duplicates
+
+    rows = spark.range(1000).selectExpr("cast(id as string) patient", "'A' hospital")
+    dealt = drop_all_duplicates(rows, ["patient"], "hospital", rows=20_000_000)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000
+    assert max(sizes) < 200
