@@ -211,3 +211,15 @@ def test_a_large_value_is_dealt_to_many_tasks(spark):
     sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1000
     assert max(sizes) < 200
+
+
+def test_many_expressions_are_melted_in_steps(spark):
+    from wardlight.operators.summaries import melt
+
+    values = {f"m{i}": F.when(F.col("id") > 0, F.col("id") + i) for i in range(30)}
+    long = melt(spark.range(3), ["id"], values)
+    found = {(r.id, r.column): r.value for r in long.collect()}
+    assert found == {(n, f"m{i}"): str(n + i) if n else None for n in range(3) for i in range(30)}
+    assert long.count() == 90
+    # One step for all of them would be too much code to compile.
+    assert long._jdf.queryExecution().optimizedPlan().toString().count("Generate inline") == 3
