@@ -5,7 +5,7 @@ import pytest
 from wardlight.plans.cohort import with_broken_rules
 from wardlight.plans.followup import readmissions
 from wardlight.sources.schemas import SCHEMAS
-from wardlight.sources.store import stored_table
+from wardlight.sources.store import stored_table, write_build
 
 
 @pytest.fixture
@@ -45,6 +45,22 @@ def test_blank_and_missing_partition_values_stay_apart(spark, source):
         assert sorted(map(tuple, table.collect()), key=lambda r: r[1]) == rows
 
 
+def test_rows_to_deal_out_are_read_in_small_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardlight.session.DEALT_READ", "1k")
+    path, setting = str(tmp_path / "wide.parquet"), "spark.sql.files.maxPartitionBytes"
+    spark.range(400).repartition(4).write.parquet(path)
+    before = spark.conf.get(setting)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        rows = spark.read.parquet(path).selectExpr("id", "id % 3 code", "spark_partition_id() reader")
+        assert rows.select("reader").distinct().count() == 1
+        kept = write_build(rows.repartition("code"), str(tmp_path / "kept"), "code", dealt=True).read(spark)
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert kept.select("reader").distinct().count() >= 4
+    assert kept.count() == 400 and spark.conf.get(setting) == before
+
+
 def admission(**answers):
     """A made-up admission that breaks no rule, with the given answers changed."""
     blank = {f.name: "" if f.dataType.simpleString() == "string" else None for f in SCHEMAS["admissions"]}
